@@ -60,6 +60,11 @@ def iso_utc_text(ts: Column | str) -> Column:
     )
 
 
+def epoch_bucket_index(ts: Column | str, seconds: int) -> Column:
+    """Index of the epoch-aligned bucket of ``seconds`` that holds ts (exact integer floor)."""
+    return _floor_div(F.unix_micros(_col(ts)), seconds * _MICROS)
+
+
 def epoch_bucket_start(ts: Column | str, seconds: int) -> Column:
     """Start of the half-open bucket of ``seconds`` that holds ts, aligned to 1970-01-01 UTC."""
     us = F.unix_micros(_col(ts))

@@ -189,13 +189,13 @@ _VALID = "FROM request_events WHERE ts IS NOT NULL AND status IS NOT NULL"
 
 ENDPOINT_STATS_SQL = f"""
 SELECT endpoint, method, count(*)::BIGINT AS requests,
-       count_if(status >= 500)::BIGINT AS errors,
+       count(*) FILTER (WHERE status >= 500)::BIGINT AS errors,
        round((avg(latency_ms))::DECIMAL(38,9), 2)::DOUBLE AS mean_latency_ms,
        round((quantile_disc(latency_ms, 0.5))::DECIMAL(38,9), 2)::DOUBLE AS p50_ms,
        round((quantile_disc(latency_ms, 0.95))::DECIMAL(38,9), 2)::DOUBLE AS p95_ms,
        round((quantile_disc(latency_ms, 0.99))::DECIMAL(38,9), 2)::DOUBLE AS p99_ms,
        round(sum(bytes) / 1048576.0, 1) AS mb_served,
-       ((200000 * count_if(status >= 500) + count(*)) // (2 * count(*))) / 1000.0 AS error_rate_pct
+       ((200000 * count(*) FILTER (WHERE status >= 500) + count(*)) // (2 * count(*))) / 1000.0 AS error_rate_pct
 {_VALID}
 GROUP BY endpoint, method
 ORDER BY requests DESC, endpoint NULLS LAST, method NULLS LAST
@@ -203,13 +203,13 @@ ORDER BY requests DESC, endpoint NULLS LAST, method NULLS LAST
 
 ENDPOINT_STATS_EXACT_SQL = f"""
 SELECT endpoint, method, count(*)::BIGINT AS requests,
-       count_if(status >= 500)::BIGINT AS errors,
+       count(*) FILTER (WHERE status >= 500)::BIGINT AS errors,
        round((avg(latency_ms))::DECIMAL(38,9), 2)::DOUBLE AS mean_latency_ms,
        quantile_cont(latency_ms, 0.5) AS p50_ms,
        quantile_cont(latency_ms, 0.95) AS p95_ms,
        quantile_cont(latency_ms, 0.99) AS p99_ms,
        round(sum(bytes) / 1048576.0, 1) AS mb_served,
-       ((200000 * count_if(status >= 500) + count(*)) // (2 * count(*))) / 1000.0 AS error_rate_pct
+       ((200000 * count(*) FILTER (WHERE status >= 500) + count(*)) // (2 * count(*))) / 1000.0 AS error_rate_pct
 {_VALID}
 GROUP BY endpoint, method
 ORDER BY requests DESC, endpoint NULLS LAST, method NULLS LAST
@@ -219,8 +219,8 @@ ORDER BY requests DESC, endpoint NULLS LAST, method NULLS LAST
 def _timeline_sql(seconds: int) -> str:
     return f"""
 SELECT to_timestamp((epoch_us(ts) // {seconds * 1_000_000}) * {seconds}) AS window_start, service,
-       count(*)::BIGINT AS requests, count_if(status >= 500)::BIGINT AS errors,
-       ((20000 * count_if(status >= 500) + count(*)) // (2 * count(*))) / 100.0 AS error_rate_pct
+       count(*)::BIGINT AS requests, count(*) FILTER (WHERE status >= 500)::BIGINT AS errors,
+       ((20000 * count(*) FILTER (WHERE status >= 500) + count(*)) // (2 * count(*))) / 100.0 AS error_rate_pct
 {_VALID}
 GROUP BY 1, service
 ORDER BY error_rate_pct DESC, window_start NULLS LAST, service NULLS LAST
@@ -237,16 +237,16 @@ WITH r AS (
   SELECT minute_s - 60 * k AS start_s, service, status FROM r, range(0, 5) t(k)
 )
 SELECT to_timestamp(start_s) AS window_start, to_timestamp(start_s + 300) AS window_end, service,
-       count(*)::BIGINT AS requests, count_if(status >= 500)::BIGINT AS errors,
-       ((20000 * count_if(status >= 500) + count(*)) // (2 * count(*))) / 100.0 AS error_rate_pct
+       count(*)::BIGINT AS requests, count(*) FILTER (WHERE status >= 500)::BIGINT AS errors,
+       ((20000 * count(*) FILTER (WHERE status >= 500) + count(*)) // (2 * count(*))) / 100.0 AS error_rate_pct
 FROM w GROUP BY start_s, service
 ORDER BY window_start NULLS LAST, service NULLS LAST
 """
 
 SERVICE_HEALTH_SQL = f"""
 SELECT service, region, count(*)::BIGINT AS requests,
-       count_if(status >= 500)::BIGINT AS server_errors,
-       count_if(status BETWEEN 400 AND 499)::BIGINT AS client_errors,
+       count(*) FILTER (WHERE status >= 500)::BIGINT AS server_errors,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499)::BIGINT AS client_errors,
        round((quantile_disc(latency_ms, 0.95))::DECIMAL(38,9), 2)::DOUBLE AS p95_ms
 {_VALID}
 GROUP BY service, region
@@ -255,8 +255,8 @@ ORDER BY requests DESC, service NULLS LAST, region NULLS LAST
 
 SERVICE_HEALTH_EXACT_SQL = f"""
 SELECT service, region, count(*)::BIGINT AS requests,
-       count_if(status >= 500)::BIGINT AS server_errors,
-       count_if(status BETWEEN 400 AND 499)::BIGINT AS client_errors,
+       count(*) FILTER (WHERE status >= 500)::BIGINT AS server_errors,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499)::BIGINT AS client_errors,
        quantile_cont(latency_ms, 0.95) AS p95_ms
 {_VALID}
 GROUP BY service, region
@@ -267,15 +267,15 @@ SERVICE_HEALTH_ROLLUP_SQL = f"""
 SELECT CASE grouping(service, region) WHEN 0 THEN 'service_region' WHEN 1 THEN 'service' ELSE 'total' END
          AS grouping_level,
        service, region, count(*)::BIGINT AS requests,
-       count_if(status >= 500)::BIGINT AS server_errors,
-       count_if(status BETWEEN 400 AND 499)::BIGINT AS client_errors
+       count(*) FILTER (WHERE status >= 500)::BIGINT AS server_errors,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499)::BIGINT AS client_errors
 {_VALID}
 GROUP BY ROLLUP (service, region)
 ORDER BY grouping(service, region), service NULLS LAST, region NULLS LAST
 """
 
 TOP_USERS_SQL = f"""
-SELECT user_id, count(*)::BIGINT AS requests, count_if(status >= 500)::BIGINT AS errors,
+SELECT user_id, count(*)::BIGINT AS requests, count(*) FILTER (WHERE status >= 500)::BIGINT AS errors,
        round(sum(bytes) / 1048576.0, 2) AS mb
 {_VALID}
 GROUP BY user_id

@@ -8,9 +8,12 @@ under the session's checkpoint folder (``loglens.workspace``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglens.operators import ingest, reports
+from loglens.operators import incidents, ingest, reports, sketches, traffic
 from loglens.sources import tables
 
 
@@ -99,8 +102,6 @@ def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_physical_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of physical lines, blank and repeated lines included."""
-    from pyspark.sql import functions as F
-
     return tables.access_lines(spark, tables_dir).agg(F.count(F.lit(1)).alias("physical_lines"))
 
 
@@ -112,3 +113,128 @@ def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accounting_by_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line accounting per landed shard."""
     return ingest.accounting_by_shard(_classified(spark, tables_dir))
+
+
+# ---- traffic breakdowns ----------------------------------------------------------------
+
+def status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request row with 0/1 server- and client-error flags."""
+    return traffic.status_flags(tables.request_events(spark, tables_dir))
+
+
+def status_code_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per service and status code with each code's share of the service."""
+    return traffic.status_code_breakdown(tables.request_events(spark, tables_dir))
+
+
+def agent_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic, distinct users and server errors per user-agent string."""
+    return traffic.agent_traffic(tables.request_events(spark, tables_dir))
+
+
+def distinct_users_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct users per service."""
+    return traffic.distinct_users_per_service(tables.request_events(spark, tables_dir))
+
+
+def distinct_users_per_service_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per service in one bounded-memory pass."""
+    return sketches.distinct_users_per_service_approx(tables.request_events(spark, tables_dir))
+
+
+def heavy_hitter_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users sending at least 1% of requests, with estimated counts, in bounded memory."""
+    return sketches.heavy_hitter_users_approx(tables.request_events(spark, tables_dir))
+
+
+def latency_percentiles_by_region_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 latency per region."""
+    return sketches.latency_percentiles_by_region_approx(tables.request_events(spark, tables_dir))
+
+
+def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency per endpoint in power-of-two millisecond buckets."""
+    return traffic.latency_histogram(tables.request_events(spark, tables_dir))
+
+
+def key_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent value and its share for each grouping key."""
+    return traffic.key_skew_report(tables.request_events(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests reaching the collector over ten minutes late, per service and hour."""
+    return traffic.late_arrivals(tables.request_events(spark, tables_dir))
+
+
+def slowest_requests_per_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten slowest requests of each endpoint."""
+    return traffic.slowest_requests_per_endpoint(tables.request_events(spark, tables_dir))
+
+
+def deduplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request rows with collector re-deliveries removed."""
+    return traffic.deduplicate_requests(tables.request_events(spark, tables_dir))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user sessions split by more than thirty minutes of silence."""
+    return traffic.user_sessions(tables.request_events(spark, tables_dir))
+
+
+def route_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per catalogued route, including routes that received none."""
+    return traffic.route_traffic(tables.request_events(spark, tables_dir), tables.route_catalog(spark, tables_dir))
+
+
+def unknown_route_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests to paths the route catalog does not know."""
+    return traffic.unknown_route_traffic(
+        tables.request_events(spark, tables_dir), tables.route_catalog(spark, tables_dir)
+    )
+
+
+# ---- incidents and latency baselines ---------------------------------------------------
+
+# The request feed covers 2026-06-01 to 2026-06-04 UTC; the first two days train baselines.
+TRAINING_CUTOFF = dt.datetime(2026, 6, 3, tzinfo=dt.timezone.utc)
+
+
+def incident_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detected error incidents: runs of hot five-minute windows per service."""
+    return incidents.incident_windows(tables.request_events(spark, tables_dir))
+
+
+def undeclared_error_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detected incidents that no declared incident overlaps."""
+    detected = incidents.incident_windows(tables.request_events(spark, tables_dir))
+    return incidents.undeclared_error_spikes(detected, tables.incidents(spark, tables_dir))
+
+
+def incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic and error rate during each declared incident against the hour before."""
+    return incidents.incident_impact(tables.request_events(spark, tables_dir), tables.incidents(spark, tables_dir))
+
+
+def error_rate_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each service minute's error rate scored against the service's previous hour."""
+    return incidents.error_rate_zscores(tables.request_events(spark, tables_dir))
+
+
+def tune_error_rate_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error-rate threshold that best separates declared-incident windows."""
+    return incidents.tune_error_rate_threshold(
+        tables.request_events(spark, tables_dir), tables.incidents(spark, tables_dir)
+    )
+
+
+def incident_minute_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident likelihood per service minute from a model trained on the first two days."""
+    return incidents.incident_minute_classifier(
+        tables.request_events(spark, tables_dir), tables.incidents(spark, tables_dir), TRAINING_CUTOFF
+    )
+
+
+def latency_baseline_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests above each endpoint's p99 baseline of the first two days, per later hour."""
+    return incidents.latency_baseline_outliers(tables.request_events(spark, tables_dir), TRAINING_CUTOFF)
