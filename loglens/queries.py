@@ -9,11 +9,19 @@ under the session's checkpoint folder (``loglens.workspace``).
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens import workspace
+from loglens.functions.times import utc_date
 from loglens.operators import incidents, ingest, reports, sketches, traffic
+from loglens.plans import hourly, incremental, publish
+from loglens.sinks import jsonl as jsonl_sink
+from loglens.sinks import summary as summary_sink
+from loglens.sinks.parquet import write_table
+from loglens.sources import jsonl as jsonl_source
 from loglens.sources import tables
 
 
@@ -238,3 +246,87 @@ def incident_minute_classifier(spark: SparkSession, tables_dir: str) -> DataFram
 def latency_baseline_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests above each endpoint's p99 baseline of the first two days, per later hour."""
     return incidents.latency_baseline_outliers(tables.request_events(spark, tables_dir), TRAINING_CUTOFF)
+
+
+# ---- jobs that publish files ------------------------------------------------------------
+# Each run writes under a fresh folder of the session's shared checkpoint folder and
+# returns what it published, read back.
+
+# Requests received before this instant form the first upsert batch, the rest the second.
+MERGE_SPLIT = dt.datetime(2026, 6, 3, tzinfo=dt.timezone.utc)
+
+
+def publish_log_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch job over the landed lines; returns its run summary's counts."""
+    out = workspace.new_folder(spark, "log-reports")
+    return publish.publish_log_reports(spark, tables.access_lines(spark, tables_dir), out)
+
+
+def write_report_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly error timeline written twice to one folder, then read back: a rerun replaces."""
+    out = workspace.new_folder(spark, "error-timeline-hourly")
+    report = reports.error_timeline(_requests(spark, tables_dir), 3600)
+    write_table(report, out)
+    write_table(report, out)
+    return spark.read.parquet(out)
+
+
+def write_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line accounting written as a JSON run summary with timings and settings, read back."""
+    t0 = time.time()
+    out = workspace.new_folder(spark, "run-summary")
+    counts = ingest.row_accounting(_classified(spark, tables_dir)).first().asDict()
+    elapsed = time.time() - t0
+    summary_sink.write_run_summary(spark, out, counts, elapsed, elapsed, {"row_accounting": elapsed})
+    return summary_sink.read_run_summary(spark, out).select(*summary_sink.SUMMARY_COUNTS, "reject_rate_pct")
+
+
+def write_sharded_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request rows written as 8 gzip JSON-lines files and read back."""
+    out = workspace.new_folder(spark, "requests-jsonl")
+    jsonl_sink.write_sharded_jsonl(tables.request_events(spark, tables_dir), out, shards=8, compression="gzip")
+    return jsonl_source.read_jsonl_requests(spark, out)
+
+
+def daily_latency_sketch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily per-endpoint latency sketches stored, then merged into multi-day percentiles."""
+    out = workspace.new_folder(spark, "latency-sketches")
+    write_table(sketches.daily_latency_sketches(tables.request_events(spark, tables_dir)), out,
+                partition_by=["day"])
+    return sketches.merge_latency_sketches(spark.read.parquet(out))
+
+
+def publish_hourly_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly endpoint traffic published per event date, the first date then republished."""
+    out = workspace.new_folder(spark, "hourly-endpoint-traffic")
+    events = tables.request_events(spark, tables_dir)
+    hourly.publish_hourly_partitions(events, out)
+    first_day = tables.valid_requests(events).agg(F.min(utc_date("ts"))).first()[0]
+    if first_day is not None:
+        hourly.publish_hourly_partitions(events.where(utc_date("ts") == F.lit(first_day)), out)
+    return hourly.read_hourly_partitions(spark, out)
+
+
+def merge_hourly_endpoint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts built from the first batch of received rows, then upserted with the
+    second batch twice (the repeat is a no-op)."""
+    out = workspace.new_folder(spark, "hourly-endpoint-counts")
+    events = tables.request_events(spark, tables_dir)
+    early = F.col("received_at") < F.lit(MERGE_SPLIT)
+    hourly.merge_hourly_counts(spark, out, events.where(early), "received-before-split")
+    hourly.merge_hourly_counts(spark, out, events.where(~early), "received-after-split")
+    hourly.merge_hourly_counts(spark, out, events.where(~early), "received-after-split")
+    return hourly.read_hourly_counts(spark, out)
+
+
+def incremental_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed shards ingested over several runs as they land, with a repeated run; returns
+    the typed table of accepted lines."""
+    state = workspace.new_folder(spark, "incremental-ingest")
+    lines = tables.access_lines(spark, tables_dir)
+    landed = F.unix_micros("landed_at")
+    cuts = lines.agg(F.percentile_approx(landed, [1 / 3, 2 / 3], 1000)).first()[0] or []
+    for cut in list(cuts) + list(cuts[-1:]):
+        incremental.ingest_new_shards(spark, lines.where(landed <= F.lit(cut)), state)
+    incremental.ingest_new_shards(spark, lines, state)
+    return incremental.committed_rows(spark, state, "accepted")
