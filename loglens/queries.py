@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from loglens import workspace
 from loglens.functions.times import utc_date
-from loglens.operators import incidents, ingest, reports, sketches, traffic
-from loglens.plans import hourly, incremental, publish
+from loglens.operators import incidents, ingest, reports, sketches, synth, traffic
+from loglens.operators import lines as lines_ops
+from loglens.plans import corpus, hourly, incremental, publish
 from loglens.sinks import jsonl as jsonl_sink
 from loglens.sinks import summary as summary_sink
 from loglens.sinks.parquet import write_table
@@ -330,3 +331,60 @@ def incremental_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         incremental.ingest_new_shards(spark, lines.where(landed <= F.lit(cut)), state)
     incremental.ingest_new_shards(spark, lines, state)
     return incremental.committed_rows(spark, state, "accepted")
+
+
+# ---- raw line reports ------------------------------------------------------------------
+
+def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines shipped more than once and where their copies landed."""
+    return lines_ops.duplicate_line_report(tables.access_lines(spark, tables_dir))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level keys of raw lines: known or not, how often null, how often wrong-typed."""
+    return lines_ops.schema_drift_report(tables.access_lines(spark, tables_dir))
+
+
+# ---- corpus generation -----------------------------------------------------------------
+# The generators make as many rows as the request feed holds, so their work grows with it.
+
+def _feed_size(spark: SparkSession, tables_dir: str) -> int:
+    return tables.request_events(spark, tables_dir).count()
+
+
+def synth_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded stand-in request rows: time, method, region, agent, bytes and user per id."""
+    return synth.with_event_columns(synth.synth_ids(spark, _feed_size(spark, tables_dir)))
+
+
+def synth_zipf_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Zipf-skewed endpoint rank and its service index per id."""
+    ids = synth.synth_ids(spark, _feed_size(spark, tables_dir))
+    return synth.with_endpoint_columns(ids).select("id", "endpoint_rank", "service_index")
+
+
+def synth_incident_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status codes whose error rates rise for one service over set ranges of the corpus."""
+    n = _feed_size(spark, tables_dir)
+    ids = synth.with_endpoint_columns(synth.synth_ids(spark, n))
+    return synth.with_status_columns(ids, n).select("id", "service_index", "in_incident", "status")
+
+
+def synth_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-tailed log-normal latencies, slower for server errors."""
+    n = _feed_size(spark, tables_dir)
+    return synth.synth_requests(spark, n).select("id", "status", "latency_ms")
+
+
+def synth_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rendered log lines with a small share replaced by broken forms."""
+    n = _feed_size(spark, tables_dir)
+    return synth.rendered_lines(synth.synth_requests(spark, n))
+
+
+def synthesize_log_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole generator job: a corpus as large as the request feed, written as 8 gzip
+    JSON-lines files and read back with each line's reason."""
+    out = workspace.new_folder(spark, "synthetic-corpus")
+    corpus.synthesize_log_corpus(spark, _feed_size(spark, tables_dir), out, shards=8, compression="gzip")
+    return ingest.classify(corpus.corpus_lines(spark, out)).select("shard", "line_no", "line", "reason")
