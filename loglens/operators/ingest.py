@@ -52,6 +52,7 @@ JSON_OPTIONS = {
 }
 
 _REC = "_rec"
+_TS = "_ts"
 
 
 def _special_latency_is_invalid(line: Column, latency: Column) -> Column:
@@ -77,7 +78,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def reason_column(line_col: str = "line") -> Column:
-    """The classification reason of a parsed line (requires ``_rec``)."""
+    """The classification reason of a parsed line (requires ``_rec`` and ``_ts``)."""
     line = F.col(line_col)
     rec = F.col(_REC)
     starts_with_object = line.rlike(r"^[ \t\r\n]*\{")
@@ -91,17 +92,21 @@ def reason_column(line_col: str = "line") -> Column:
         .when(malformed, F.lit(MALFORMED))
         .when(rec["ts"].isNull(), F.lit(MISSING_TS))
         .when(rec["status"].isNull(), F.lit(MISSING_STATUS))
-        .when(parse_iso_instant(rec["ts"]).isNull(), F.lit(BAD_TS))
+        .when(F.col(_TS).isNull(), F.lit(BAD_TS))
         .otherwise(F.lit(ACCEPTED))
     )
 
 
 def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Every input row with its parsed record ``_rec`` and its ``reason``.
+    """Every input row with its parsed record ``_rec``, its event time ``_ts`` (the instant
+    the ts text names, or null) and its ``reason``.
 
-    Input rows keep all their columns; no row is dropped or added.
+    Input rows keep all their columns; no row is dropped or added. The event time is
+    parsed once and shared by the reason and the typed output.
     """
-    return parse_lines(lines, line_col).withColumn("reason", reason_column(line_col))
+    parsed = parse_lines(lines, line_col)
+    with_ts = parsed.withColumn(_TS, parse_iso_instant(F.col(f"{_REC}.ts")))
+    return with_ts.withColumn("reason", reason_column(line_col))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -128,9 +133,7 @@ def accepted_records(classified: DataFrame) -> DataFrame:
     ts becomes the instant its text names; is_error and is_client_error flag 5xx and 4xx.
     """
     rec = F.col(_REC)
-    fields = [
-        (parse_iso_instant(rec["ts"]) if n == "ts" else rec[n]).alias(n) for n in FIELD_NAMES
-    ]
+    fields = [(F.col(_TS) if n == "ts" else rec[n]).alias(n) for n in FIELD_NAMES]
     return (
         classified.where(F.col("reason") == F.lit(ACCEPTED))
         .select("shard", "line_no", *fields)
@@ -153,7 +156,7 @@ def event_time_texts(classified: DataFrame) -> DataFrame:
     ts_text = F.col(f"{_REC}.ts")
     return classified.where(
         ~F.col("reason").isin(BLANK, MALFORMED) & ts_text.isNotNull()
-    ).select("shard", "line_no", ts_text.alias("ts_text"), parse_iso_instant(ts_text).alias("ts"))
+    ).select("shard", "line_no", ts_text.alias("ts_text"), F.col(_TS).alias("ts"))
 
 
 def accounting_measures() -> list[Column]:

@@ -3,15 +3,21 @@
 Steps, in order:
 
 1. ``classify``: every line is parsed once and classified; the line accounting is
-   collected by ``DataFrame.observe`` during the same pass, and the non-blank lines
-   are written to a staging table (typed fields for accepted lines, raw text and
-   reason for rejected ones). The staging table cuts the lineage: later steps read
-   Parquet columns instead of re-parsing JSON, and a lost executor costs a re-read
-   of staged files, not of the raw corpus.
-2. ``endpoint_stats``, ``error_timeline``, ``service_health``, ``top_users``: the four
-   reports over the accepted rows, each written as its own Parquet table.
-3. ``quarantined_lines``: rejected lines with raw text and reason.
-4. ``run_summary``: counts, timings and settings as one JSON object, written last.
+   collected by ``DataFrame.observe`` during the same pass, and the lines are written
+   to a staging table (typed fields for accepted lines, raw text and reason for
+   rejected ones). The staging table cuts the lineage: later steps read Parquet
+   columns instead of re-parsing JSON, and a lost executor costs a re-read of staged
+   files, not of the raw corpus.
+2. ``endpoint_stats``, ``error_timeline``, ``service_health``, ``top_users`` and
+   ``quarantined_lines``: four reports over the accepted rows and the rejected lines
+   with raw text and reason, each written as its own Parquet table. They are
+   independent Spark jobs over the staging table and are submitted together.
+3. ``run_summary``: counts, timings and settings as one JSON object, written last.
+
+Input lines either carry ``line_no`` (a table of landed lines) or their split position
+``_block``/``_pos`` (files read with ``sources.read_jsonl_positions``). In the second
+case only the quarantined lines are numbered, from positions kept in the staging
+table, so the line text is read once and never shuffled.
 
 Every output is replaced as a whole, so rerunning the job over the same input after a
 stop at any point leaves exactly what one uninterrupted run writes. A run records that
@@ -23,49 +29,44 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.times import parse_iso_instant
 from loglens.operators import ingest, reports
 from loglens.schema import ACCEPTED, BLANK, FIELD_NAMES, LOG_FIELDS, REJECT_REASONS
 from loglens.sinks.parquet import read_table_or_none, write_table
 from loglens.sinks.summary import SUMMARY_COUNTS, read_run_summary, write_run_summary
+from loglens.sources.jsonl import number_lines, split_offsets
 
 REPORT_TABLES = ("endpoint_stats", "error_timeline", "service_health", "top_users")
 STEPS = ("classify",) + REPORT_TABLES + ("quarantined_lines", "run_summary")
-SUMMARY_COLUMNS = SUMMARY_COUNTS + ["reject_rate_pct"] + [f"{t}_rows" for t in REPORT_TABLES]
+POSITIONS = ["_block", "_pos"]
 
 
-def staged_lines(classified: DataFrame) -> DataFrame:
-    """Non-blank lines in the staging layout: typed fields for accepted lines, raw text for rejects."""
+def staged_lines(classified: DataFrame, keep_positions: bool = False) -> DataFrame:
+    """Lines in the staging layout: typed fields for accepted lines, raw text for rejects.
+
+    With ``keep_positions`` every line is kept with its split position (blank lines as
+    bare position rows), so line numbers can be derived from the staging table alone;
+    otherwise blank lines are left out.
+    """
     accepted = F.col("reason") == F.lit(ACCEPTED)
     cols = []
     for name, dtype in LOG_FIELDS:
-        value = F.col(f"_rec.{name}")
-        if name == "ts":
-            value = parse_iso_instant(value)
-        else:
-            value = value.cast(dtype)
+        value = F.col("_ts") if name == "ts" else F.col(f"_rec.{name}").cast(dtype)
         cols.append(F.when(accepted, value).alias(name))
-    return classified.where(F.col("reason") != F.lit(BLANK)).select(
-        "shard",
-        "line_no",
+    keys = ["shard", *POSITIONS] if keep_positions else ["shard", "line_no"]
+    rows = classified if keep_positions else classified.where(F.col("reason") != F.lit(BLANK))
+    return rows.select(
+        *keys,
         "reason",
         *cols,
         F.when(F.col("reason").isin(REJECT_REASONS), F.col("line")).alias("raw_line"),
     )
 
 
-def _accepted_from_stage(stage: DataFrame) -> DataFrame:
-    return stage.where(F.col("reason") == F.lit(ACCEPTED)).select(
-        "shard", "line_no", *FIELD_NAMES,
-        (F.col("status") >= 500).cast("int").alias("is_error"),
-        F.col("status").between(400, 499).cast("int").alias("is_client_error"),
-    )
-
-
 def _report(name: str, accepted: DataFrame, window_seconds: int, top_k: int) -> DataFrame:
     if name == "endpoint_stats":
         return reports.endpoint_stats(accepted)
@@ -76,6 +77,14 @@ def _report(name: str, accepted: DataFrame, window_seconds: int, top_k: int) ->
     return reports.top_users(accepted, top_k)
 
 
+def _quarantine(stage: DataFrame, numbered: bool) -> DataFrame:
+    rejected = stage.where(F.col("reason").isin(REJECT_REASONS))
+    if not numbered:
+        rejected = number_lines(rejected.select("shard", *POSITIONS, "raw_line", "reason"),
+                                split_offsets(stage.select("shard", *POSITIONS)))
+    return rejected.select("shard", "line_no", "raw_line", "reason")
+
+
 def _previous_run_stopped(spark: SparkSession, out: str) -> bool:
     started = read_table_or_none(spark, f"{out}/_run")
     if started is None:
@@ -86,6 +95,13 @@ def _previous_run_stopped(spark: SparkSession, out: str) -> bool:
     return not summary or summary[0].run_id not in started_ids
 
 
+def _timed_write(df: DataFrame, path: str) -> tuple[int, float]:
+    t = time.time()
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
+    return int(obs.get["n"]), time.time() - t
+
+
 def publish_log_reports(
     spark: SparkSession,
     lines: DataFrame,
@@ -94,7 +110,7 @@ def publish_log_reports(
     top_k: int = 1000,
     stop_after: str | None = None,
 ) -> DataFrame | None:
-    """Run the job over ``lines`` (shard, line_no, line, ...) into ``output_dir``.
+    """Run the job over ``lines`` into ``output_dir``.
 
     Returns the summary read back as one row: the line accounting and the row count of
     each report table. ``stop_after`` names a step after which the job ends early, with
@@ -102,6 +118,9 @@ def publish_log_reports(
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
+    numbered = "line_no" in lines.columns
+    if not numbered and not set(POSITIONS) <= set(lines.columns):
+        raise ValueError("lines need line_no, or _block and _pos from read_jsonl_positions")
     out = output_dir.rstrip("/")
     run_id = uuid.uuid4().hex
     recovered = _previous_run_stopped(spark, out)
@@ -109,48 +128,42 @@ def publish_log_reports(
 
     t0 = time.time()
     stage_seconds: dict[str, float] = {}
-
     accounting = Observation("line_accounting")
     classified = ingest.classify(lines).observe(accounting, *ingest.accounting_measures())
-    write_table(staged_lines(classified), f"{out}/_staging/classified_lines")
+    write_table(staged_lines(classified, keep_positions=not numbered), f"{out}/_staging/classified_lines")
     counts = accounting.get
-    stage_seconds["classify"] = time.time() - t0
-    read_seconds = stage_seconds["classify"]
+    stage_seconds["classify"] = read_seconds = time.time() - t0
     if stop_after == "classify":
         return None
 
     stage = spark.read.parquet(f"{out}/_staging/classified_lines")
-    accepted = _accepted_from_stage(stage)
+    accepted = stage.where(F.col("reason") == F.lit(ACCEPTED)).select(*FIELD_NAMES)
+    outputs = {name: _report(name, accepted, window_seconds, top_k) for name in REPORT_TABLES}
+    outputs["quarantined_lines"] = _quarantine(stage, numbered)
     table_rows: dict[str, int] = {}
-    for name in REPORT_TABLES:
-        t = time.time()
-        obs = Observation(f"{name}_rows")
-        write_table(_report(name, accepted, window_seconds, top_k).observe(obs, F.count(F.lit(1)).alias("n")),
-                    f"{out}/{name}")
-        table_rows[name] = int(obs.get["n"])
-        stage_seconds[name] = time.time() - t
-        if stop_after == name:
-            return None
-
-    t = time.time()
-    quarantine = stage.where(F.col("reason").isin(REJECT_REASONS)).select("shard", "line_no", "raw_line", "reason")
-    write_table(quarantine, f"{out}/quarantined_lines")
-    stage_seconds["quarantined_lines"] = time.time() - t
-    if stop_after == "quarantined_lines":
+    if stop_after in outputs:
+        # Stopping part-way: write in step order up to the named step.
+        for name in STEPS[1:STEPS.index(stop_after) + 1]:
+            table_rows[name], stage_seconds[name] = _timed_write(outputs[name], f"{out}/{name}")
         return None
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {name: pool.submit(_timed_write, df, f"{out}/{name}") for name, df in outputs.items()}
+        for name, fut in futures.items():
+            table_rows[name], stage_seconds[name] = fut.result()
 
     physical = int(counts["physical_lines"])
-    rejected, blank = int(counts["rows_rejected"]), int(counts["blank_lines"])
+    parsed, rejected, blank = int(counts["rows_parsed"]), int(counts["rows_rejected"]), int(counts["blank_lines"])
     summary = {
         "physical_lines": physical,
-        "rows_parsed": int(counts["rows_parsed"]),
+        "rows_parsed": parsed,
         "rows_rejected": rejected,
         "blank_lines": blank,
-        "unaccounted": physical - int(counts["rows_parsed"]) - rejected - blank,
+        "unaccounted": physical - parsed - rejected - blank,
         "reject_rate_pct": _rate(rejected + blank, max(physical, 1)),
     }
     write_run_summary(
-        spark, f"{out}/run_summary", summary, read_seconds, time.time() - t0, stage_seconds, table_rows,
+        spark, f"{out}/run_summary", summary, read_seconds, time.time() - t0, stage_seconds,
+        {k: v for k, v in table_rows.items() if k in REPORT_TABLES},
         run_id=run_id, recovered_partial_run=recovered,
     )
     return summary_row(spark, out)

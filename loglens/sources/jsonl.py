@@ -7,27 +7,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.times import parse_iso_instant
+from loglens.operators.joins import broadcast_if_small
 from loglens.schema import REQUEST_SCHEMA
 
 
-def read_jsonl_lines(spark: SparkSession, path: str, with_line_numbers: bool = True) -> DataFrame:
-    """One row per physical line under ``path``: shard (file path), line_no (1-based), line.
+def read_jsonl_positions(spark: SparkSession, path: str) -> DataFrame:
+    """One row per physical line under ``path`` with its place in the input: shard (file
+    path), _block (start of the file split it was read from), _pos (its position among
+    the rows of its task, increasing along the split) and line.
 
-    Every line is kept, blank ones included. Gzip files are decompressed transparently.
-    Line numbers follow file order: a split file is ordered by split offset and then by
-    position in the split, numbered per file with one window per file.
+    Every line is kept, blank ones included; line endings (LF, CRLF) are not part of the
+    text. Gzip files are decompressed transparently.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("shard"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
-        # Files written on Windows end lines with CRLF; the line text excludes the CR.
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.col("value").alias("line"),
+    )
+
+
+def split_offsets(positions: DataFrame) -> DataFrame:
+    """Per file split: its first position and the number of lines in the file's earlier
+    splits. One row per split, so the table is small next to the lines it numbers."""
+    splits = positions.groupBy("shard", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.select(
+        "shard", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+
+
+def number_lines(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Replace _block and _pos of ``rows`` by the 1-based line number within the file.
+
+    A task reads its file splits in order, so a line's number is its offset within its
+    split plus the lines of the file's earlier splits; no line text is moved. The offsets
+    table is broadcast when its size allows and joined by a shuffle otherwise.
+    """
+    joined = rows.join(broadcast_if_small(offsets), ["shard", "_block"])
+    line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
+    return joined.withColumn("line_no", line_no).drop("_block", "_pos", "_first", "_before")
+
+
+def read_jsonl_lines(spark: SparkSession, path: str, with_line_numbers: bool = True) -> DataFrame:
+    """One row per physical line under ``path``: shard (file path), line_no (1-based), line.
+
+    Numbering reads the files once more to count lines per split (inside the same query,
+    so counts and lines always come from the same listing and splits); the line text
+    itself is never shuffled.
+    """
+    raw = read_jsonl_positions(spark, path)
     if not with_line_numbers:
         return raw.select("shard", "line")
-    w = Window.partitionBy("shard").orderBy("_block", "_pos")
-    return raw.select("shard", F.row_number().over(w).cast("long").alias("line_no"), "line")
+    return number_lines(raw, split_offsets(raw)).select("shard", "line_no", "line")
 
 
 def request_json_schema() -> T.StructType:

@@ -141,3 +141,23 @@ def test_stopped_incremental_run_is_redone(spark, sf01):
     assert incremental.committed_rows(spark, state).count() == first_only
     incremental.ingest_new_shards(spark, lines, state)
     _same(incremental.committed_rows(spark, state), q.accepted_requests(spark, sf01))
+
+
+def test_job_over_files_numbers_quarantine_from_positions(spark):
+    """Reading files by position gives the same outputs as reading numbered lines."""
+    from loglens.plans import corpus
+    from loglens.sources.jsonl import read_jsonl_positions
+
+    root = workspace.new_folder(spark, "test-files")
+    corpus.synthesize_log_corpus(spark, 20000, f"{root}/raw", shards=3, malformed_rate=0.05)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")  # several splits per file
+    try:
+        by_pos = publish.publish_log_reports(spark, read_jsonl_positions(spark, f"{root}/raw"), f"{root}/a").first()
+        by_no = publish.publish_log_reports(spark, read_jsonl_lines(spark, f"{root}/raw"), f"{root}/b").first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert by_pos == by_no
+    assert by_pos.physical_lines == 20000
+    _same(spark.read.parquet(f"{root}/a/quarantined_lines"), spark.read.parquet(f"{root}/b/quarantined_lines"))
+    lines = read_jsonl_lines(spark, f"{root}/raw")
+    _same(spark.read.parquet(f"{root}/a/quarantined_lines"), ingest.quarantined_records(ingest.classify(lines)))
