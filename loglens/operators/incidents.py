@@ -120,7 +120,8 @@ def incident_impact(events: DataFrame, incidents: DataFrame, before_seconds: int
         F.count(F.when(~during, 1)).alias("baseline_requests"),
         F.count(F.when(~during & err, 1)).alias("_b_errors"),
     )
-    out = incidents.join(agg, "incident_id", "left").select(
+    # agg holds at most one row per declared incident, a size _declared has checked.
+    out = incidents.join(F.broadcast(agg), "incident_id", "left").select(
         "incident_id",
         "service",
         "severity",
@@ -205,30 +206,51 @@ def tune_error_rate_threshold(events: DataFrame, incidents: DataFrame, seconds:
 
 
 def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60) -> DataFrame:
-    """Per (service, minute): traffic, 5xx and 4xx rates, latency level, and the label
-    'a declared incident of the service overlaps this minute'."""
+    """Per (service, minute): traffic, 5xx and 4xx rates, latency level, the same rates over
+    the surrounding minutes of the service, and the label 'a declared incident of the
+    service overlaps this minute'.
+
+    Context rates come from windows over each service's minute rows (a few thousand rows
+    per service and day), never over request rows.
+    """
     rows = _valid(events, "service")
     wins = rows.groupBy("service", epoch_bucket_index("ts", seconds).alias("_b")).agg(
         F.count(F.lit(1)).alias("requests"),
-        (_errors() / F.count(F.lit(1))).alias("error_rate"),
-        (F.count(F.when(F.col("status").between(400, 499), 1)) / F.count(F.lit(1))).alias("client_error_rate"),
+        _errors().alias("_errors"),
+        F.count(F.when(F.col("status").between(400, 499), 1)).alias("_client"),
         F.percentile_approx("latency_ms", 0.95, 1000).alias("p95_ms"),
-        F.avg("latency_ms").alias("mean_latency_ms"),
+    )
+    series = Window.partitionBy("service").orderBy("_b")
+
+    def rate_over(lo: int, hi: int) -> Column:
+        frame = series.rangeBetween(lo, hi)
+        return F.sum("_errors").over(frame) / F.sum("requests").over(frame)
+
+    typical_p95 = F.percentile_approx("p95_ms", 0.5, 1000).over(Window.partitionBy("service"))
+    feats = wins.select(
+        "service", "_b", "requests",
+        (F.col("_errors") / F.col("requests")).alias("error_rate"),
+        (F.col("_client") / F.col("requests")).alias("client_error_rate"),
+        F.coalesce("p95_ms", F.lit(0.0)).alias("p95_ms"),
+        rate_over(-4, 0).alias("error_rate_5m"),
+        rate_over(-14, 0).alias("error_rate_15m"),
+        rate_over(-7, 7).alias("error_rate_centered_15m"),
+        F.coalesce(F.col("p95_ms") / typical_p95, F.lit(1.0)).alias("p95_vs_typical"),
     )
     start = _bucket_time(F.col("_b"), seconds)
     end = _bucket_time(F.col("_b") + 1, seconds)
     cond = (F.col("service") == F.col("_i_service")) & _overlaps(start, end)
+    keys = [c for c in feats.columns]
     labeled = (
-        wins.join(_declared(incidents), cond, "left")
-        .groupBy("service", "_b", "requests", "error_rate", "client_error_rate", "p95_ms", "mean_latency_ms")
+        feats.join(_declared(incidents), cond, "left")
+        .groupBy(*keys)
         .agg(F.max(F.col("incident_id").isNotNull().cast("double")).alias("label"))
     )
-    return labeled.select(
-        start.alias("window_start"), "service", "requests", "error_rate", "client_error_rate",
-        F.coalesce("p95_ms", F.lit(0.0)).alias("p95_ms"),
-        F.coalesce("mean_latency_ms", F.lit(0.0)).alias("mean_latency_ms"),
-        "label",
-    )
+    return labeled.select(start.alias("window_start"), *[c for c in keys if c != "_b"], "label")
+
+
+FEATURES = ["log_requests", "error_rate", "client_error_rate", "log_p95", "error_rate_5m",
+            "error_rate_15m", "error_rate_centered_15m", "p95_vs_typical"]
 
 
 def incident_minute_classifier(
@@ -246,23 +268,21 @@ def incident_minute_classifier(
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = minute_features(events, incidents).withColumn(
-        "log_requests", F.log1p(F.col("requests").cast("double"))
-    ).withColumn(
-        "log_p95", F.log1p(F.greatest(F.col("p95_ms"), F.lit(0.0)))
-    )
+    feats = minute_features(events, incidents).withColumns({
+        "log_requests": F.log1p(F.col("requests").cast("double")),
+        "log_p95": F.log1p(F.greatest(F.col("p95_ms"), F.lit(0.0))),
+    })
     in_training = F.lit(True) if train_before is None else F.col("window_start") < F.lit(train_before)
     feats = feats.withColumn("in_training", in_training)
-    inputs = ["log_requests", "error_rate", "client_error_rate", "log_p95"]
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="_raw"),
+        VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.001),
     ]).fit(feats.where(F.col("in_training")))
     scored = model.transform(feats)
     return scored.select(
         "window_start", "service", "requests", "error_rate", "client_error_rate", "p95_ms",
-        F.col("label").cast("int").alias("label"), "in_training",
+        "error_rate_15m", F.col("label").cast("int").alias("label"), "in_training",
         F.element_at(vector_to_array("probability"), 2).alias("incident_score"),
     )
 

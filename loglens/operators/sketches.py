@@ -99,9 +99,10 @@ def heavy_hitter_users_approx(events: DataFrame, share: float = 0.01, counters:
         _misra_gries(counters), "kind string, user_id string, cnt long"
     )
     merged = summaries.groupBy("kind", "user_id").agg(F.sum("cnt").alias("cnt"))
-    # Bounded by construction: counters + 1 user rows and one total row.
-    top = merged.where(F.col("kind") == "user").orderBy(F.col("cnt").desc(), "user_id").limit(counters + 1)
-    small = top.unionByName(merged.where(F.col("kind") == "total"))
+    # The total row counts every row, so it is never below a user's counter: the
+    # counters + 2 largest rows hold it and the counters + 1 largest users. Bounded by
+    # construction, so the final window runs over at most counters + 2 rows.
+    small = merged.orderBy(F.col("cnt").desc(), F.col("kind").desc(), "user_id").limit(counters + 2)
     everything = Window.partitionBy()
     is_user = F.col("kind") == "user"
     n_total = F.max(F.when(~is_user, F.col("cnt"))).over(everything)

@@ -97,3 +97,37 @@ def test_region_percentiles_rank_error(spark, sf01):
         assert r.p50_ms <= r.p90_ms <= r.p99_ms
         for p, v in ((0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)):
             _check_rank(vals, v, p, len(vals) / 100)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_daily_sketch_rollup_rank_error(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    _, rows = duck_rows(d, "SELECT endpoint, latency_ms FROM request_events WHERE ts IS NOT NULL AND status IS NOT NULL")
+    by_ep: dict = {}
+    for ep, lat in rows:
+        by_ep.setdefault(ep, []).append(lat)
+    got = q.daily_latency_sketch_rollup(spark, d).collect()
+    assert {r.endpoint for r in got} == set(by_ep)
+    for r in got:
+        vals = sorted(v for v in by_ep[r.endpoint] if v is not None)
+        assert r.requests == len(by_ep[r.endpoint])
+        if not vals:
+            assert r.p50_ms is None and r.p99_ms is None
+            continue
+        for p, v in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
+            _check_rank(vals, v, p, len(vals) / 100)
+
+
+def test_incident_classifier_separates_held_out_minutes(spark, sf1):
+    """Trained on the first two days, the model ranks the third day's incident minutes
+    above normal ones (rank AUC), at a scale with enough requests per minute."""
+    scored = q.incident_minute_classifier(spark, sf1)
+    held = [(r.incident_score, r.label) for r in scored.where("NOT in_training").collect()]
+    pos = [s for s, lab in held if lab == 1]
+    neg = [s for s, lab in held if lab == 0]
+    assert pos and neg
+    # Rank-based AUC on minutes the model never saw.
+    ranked = sorted(held)
+    rank_sum = sum(i + 1 for i, (_, lab) in enumerate(ranked) if lab == 1)
+    auc = (rank_sum - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
+    assert auc > 0.7, auc
