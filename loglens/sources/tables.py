@@ -17,13 +17,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the session has task slots.
+
+    A table stored as a few large row groups reads as a few tasks, however many cores
+    there are. When that happens the rows are dealt round-robin to every slot; filters
+    and column pruning still reach the scan below. Inputs that already split into enough
+    partitions, as any large table does, are left untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines: shard, line_no, landed_at, line."""
-    return read_table(spark, tables_dir, "access_lines")
+    """Raw lines: shard, line_no, landed_at, line. Spread over all task slots, since
+    parsing a line costs far more than moving it."""
+    return spread(read_table(spark, tables_dir, "access_lines"))
 
 
 def request_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed request feed: the ten log fields with a timestamp ts, plus received_at."""
+    """Typed request feed: the ten log fields with a timestamp ts, plus received_at.
+
+    Not spread: its reports are cheap per row and combine map-side, so an extra shuffle
+    would cost more than it saves; at cluster scale the scan has many splits anyway.
+    """
     return read_table(spark, tables_dir, "request_events")
 
 
