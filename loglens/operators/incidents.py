@@ -310,7 +310,7 @@ def latency_baseline_outliers(events: DataFrame, split_at: dt.datetime) -> DataF
     )
 
 
-# ---- reference SQL (DuckDB) over request_events and incidents, used in tests ----
+# ---- expected-result SQL (DuckDB) over request_events and incidents, used in tests ----
 
 _WINDOWS_5M = """
 SELECT service, epoch_us(ts) // 300000000 AS b, count(*) AS requests, count(*) FILTER (WHERE status >= 500) AS errors

@@ -135,7 +135,7 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB) over access_lines, used in tests ----
+# ---- expected-result SQL (DuckDB) over access_lines, used in tests ----
 
 DUPLICATE_LINE_REPORT_SQL = r"""
 SELECT line, count(*)::BIGINT AS copies, count(DISTINCT shard)::BIGINT AS shards, min(shard) AS first_shard

@@ -180,7 +180,7 @@ def top_users(df: DataFrame, limit: int = TOP_USERS_LIMIT) -> DataFrame:
     return g.orderBy(F.col("requests").desc(), F.col("user_id").asc_nulls_last()).limit(limit)
 
 
-# ---- reference SQL (DuckDB) over the request_events table, used to test the reports ----
+# ---- expected-result SQL (DuckDB) over the request_events table, used to test the reports ----
 # Rates are rounded half up with integer arithmetic, as in pct_half_up; latencies are rounded
 # half up on their decimal value (35.675 gives 35.68), as Spark's round does; buckets are taken
 # on epoch microseconds so the result does not depend on the time zone setting.

@@ -248,7 +248,7 @@ def unknown_route_traffic(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB) over request_events and route_catalog, used in tests ----
+# ---- expected-result SQL (DuckDB) over request_events and route_catalog, used in tests ----
 
 _VALID = "request_events WHERE ts IS NOT NULL AND status IS NOT NULL"
 _PATH = ("CASE WHEN length(split_part(endpoint, '?', 1)) > 1 AND split_part(endpoint, '?', 1) LIKE '%/' "

@@ -126,7 +126,7 @@ def merge_hourly_counts(spark: SparkSession, path: str, events: DataFrame, batch
 
 
 
-# ---- reference SQL (DuckDB) over request_events, used in tests ----
+# ---- expected-result SQL (DuckDB) over request_events, used in tests ----
 
 HOURLY_ENDPOINT_COUNTS_SQL = """
 SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour_start, service, endpoint,

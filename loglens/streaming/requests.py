@@ -83,7 +83,7 @@ def service_health_counts_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB) for the final results once the whole table has streamed ----
+# ---- expected-result SQL (DuckDB) for the final results once the whole table has streamed ----
 
 _ON_TIME = ("FROM request_events WHERE ts IS NOT NULL AND status IS NOT NULL "
             "AND epoch_us(received_at) - epoch_us(ts) <= 600000000")

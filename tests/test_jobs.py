@@ -149,6 +149,7 @@ def test_job_over_files_numbers_quarantine_from_positions(spark):
     from loglens.sources.jsonl import read_jsonl_positions
 
     root = workspace.new_folder(spark, "test-files")
+    # A made-up corpus with a raised share of broken lines.
     corpus.synthesize_log_corpus(spark, 20000, f"{root}/raw", shards=3, malformed_rate=0.05)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")  # several splits per file
     try:

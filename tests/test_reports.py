@@ -1,4 +1,4 @@
-"""Report queries against reference SQL, plus the hand-checked golden table."""
+"""Report queries against expected-result SQL, plus the hand-checked golden table."""
 
 from __future__ import annotations
 
@@ -46,6 +46,7 @@ def _t(clock: str) -> dt.datetime:
 
 def _golden(spark):
     t = _t
+    # Six made-up request rows covering window and status boundaries, nulls and ties.
     rows = [
         (t("00:00:00"), "a", "/x", "GET", 200, 10.0, 1048576, "r1", "u1"),
         (t("00:00:59.999"), "a", "/x", "GET", 500, 40.0, 524288, "r1", "u1"),
@@ -97,6 +98,7 @@ def test_golden_service_health_and_top_users(spark):
 
 
 def test_top_users_cut_prefers_smaller_ids(spark):
+    # Made-up users tied on request count.
     df = spark.createDataFrame(
         [Row(user_id=u, status=200, bytes=1) for u in ["b", "a", "c", None, "a", "b", "c", None]]
     )

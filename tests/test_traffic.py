@@ -1,4 +1,4 @@
-"""Traffic and incident queries against reference SQL; approximate ones against exact bounds."""
+"""Traffic and incident queries against expected-result SQL; approximate ones against exact bounds."""
 
 from __future__ import annotations
 
