@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.numeric import pct_half_up
+from loglens.functions.stats import percentile_sketch
 from loglens.functions.times import epoch_bucket_index, hour_start
 from loglens.operators.joins import broadcast_if_small, join_on_keys
 from loglens.operators.quantiles import exact_percentiles
@@ -218,7 +219,7 @@ def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60)
         F.count(F.lit(1)).alias("requests"),
         _errors().alias("_errors"),
         F.count(F.when(F.col("status").between(400, 499), 1)).alias("_client"),
-        F.percentile_approx("latency_ms", 0.95, 1000).alias("p95_ms"),
+        percentile_sketch("latency_ms", 0.95, 1000).alias("p95_ms"),
     )
     series = Window.partitionBy("service").orderBy("_b")
 
@@ -231,7 +232,7 @@ def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60)
         "service", "_b", "requests",
         (F.col("_errors") / F.col("requests")).alias("error_rate"),
         (F.col("_client") / F.col("requests")).alias("client_error_rate"),
-        F.coalesce("p95_ms", F.lit(0.0)).alias("p95_ms"),
+        F.coalesce(F.when(F.col("p95_ms") < F.lit(float("inf")), F.col("p95_ms")), F.lit(0.0)).alias("p95_ms"),
         rate_over(-4, 0).alias("error_rate_5m"),
         rate_over(-14, 0).alias("error_rate_15m"),
         rate_over(-7, 7).alias("error_rate_centered_15m"),
@@ -299,7 +300,7 @@ def latency_baseline_outliers(events: DataFrame, split_at: dt.datetime) -> DataF
     baseline = exact_percentiles(rows.where(F.col("ts") < cut), ["endpoint"], "latency_ms", [0.99],
                                  ["baseline_p99_ms"])
     scored = rows.where(F.col("ts") >= cut).select("endpoint", "ts", "latency_ms")
-    joined = join_on_keys(scored, broadcast_if_small(baseline), ["endpoint"], "left")
+    joined = join_on_keys(scored, broadcast_if_small(baseline, materialize=True), ["endpoint"], "left")
     above = F.col("latency_ms").isNotNull() & F.col("baseline_p99_ms").isNotNull() & (
         F.col("latency_ms") > F.col("baseline_p99_ms")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.text import is_blank_line
+from loglens.workspace import shared_root
 from loglens.schema import FIELD_NAMES
 
 # Candidate keys below this many are broadcast to pre-filter lines before the text shuffle.
@@ -27,10 +28,12 @@ def duplicate_line_report(lines: DataFrame, broadcast_limit: int = DUPLICATE_KEY
     network; otherwise all lines are grouped by text directly. Exact text equality
     decides in both cases, so a hash collision cannot merge different lines.
     """
+    shared_root(lines.sparkSession)  # makes sure a checkpoint folder is set
     text = lines.where(~is_blank_line("line")).select("shard", "line")
     keyed = text.withColumns({"_h": F.xxhash64("line"), "_len": F.length("line")})
     repeated = keyed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    repeated = repeated.select("_h", "_len")
+    # Written once as a checkpoint, so the size check and the join share one computation.
+    repeated = repeated.select("_h", "_len").checkpoint(eager=True)
     if repeated.limit(broadcast_limit + 1).count() <= broadcast_limit:
         keyed = keyed.join(F.broadcast(repeated), ["_h", "_len"], "left_semi")
     return (

@@ -1,12 +1,19 @@
 """Exact, linearly interpolated percentiles computed as a distributed job.
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one hash map
-in one task, which does not survive a hot group. Here the values are first counted
-per (group, value), a shuffle keyed by the value as well so a hot group spreads over
-many tasks and repeated values collapse map-side. A window over each group's distinct
-values then gives every value its rank range, and one more aggregation picks the two
-values around each target rank. The windowed sort spills to disk, and its size is the
-number of distinct values of a group, not its rows.
+in one task, and a window over a group's values puts the whole group in one task too;
+neither survives a group holding a large share of the rows. Here no step holds a whole
+group:
+
+1. values are counted per (group, value), a shuffle keyed by the value as well, so
+   repeated values collapse map-side and a hot group spreads over many tasks;
+2. the counted rows are range-partitioned on (group, value): a hot group spans several
+   partitions, each holding a contiguous stretch of its values;
+3. within each partition a running count per group gives every value its rank inside
+   the partition;
+4. a small table of per-(partition, group) totals (about one row per partition, plus
+   one per group) is prefix-summed to give each partition's rank offset per group;
+5. one more aggregation picks, per group, the two values around each target rank.
 """
 
 from __future__ import annotations
@@ -28,38 +35,47 @@ def exact_percentiles(
 
     For a group's n non-null values sorted as v[0..n-1] and h = (n - 1) * p, the result
     is v[floor(h)] + (h - floor(h)) * (v[floor(h) + 1] - v[floor(h)]), or v[n - 1] when
-    h = n - 1. Groups whose values are all null get null. Null keys form their own group.
+    h = n - 1. Groups whose values are all null are left out. Null keys form their own
+    group. NaN sorts above every number, as in Spark's ordering.
     """
     names = list(names or [_pname(p) for p in percentiles])
     keys = list(keys)
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    # One struct key per group: structs compare null fields as equal, so a null key is a
+    # group of its own and every join below is a plain equi-join.
+    g = F.struct(*[F.col(k) for k in keys]).alias("_g")
+    counted = df.where(F.col(value).isNotNull()).groupBy(g, F.col(value)).agg(F.count(F.lit(1)).alias("_c"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counted.repartitionByRange(parts, F.col("_g").asc(), F.col(value).asc()).withColumn(
+        "_pid", F.spark_partition_id()
     )
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
-        *keys,
-        value,
-        "_c",
-        F.sum("_c").over(running).alias("_hi"),
-        F.sum("_c").over(by_group).alias("_n"),
+
+    in_part = Window.partitionBy("_pid", "_g").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local_hi", F.sum("_c").over(in_part))
+
+    # At most one row per partition per group it touches: a range partition splits at
+    # most one group at each boundary, so this has about groups + partitions rows.
+    totals = ranged.groupBy("_pid", "_g").agg(F.sum("_c").alias("_part_n"))
+    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", "_g",
+        F.coalesce(F.sum("_part_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_part_n").over(Window.partitionBy("_g")).alias("_n"),
     )
-    first_rank = F.col("_hi") - F.col("_c")  # 0-based rank of the first copy of this value
+    ranked = local.join(offsets, ["_pid", "_g"])
+    hi = F.col("_offset") + F.col("_local_hi")  # 0-based rank just past this value's copies
+    first_rank = hi - F.col("_c")
+
     aggs = [F.max("_n").alias("_n")]
     for name, p in zip(names, percentiles):
         lo = F.floor((F.col("_n") - 1) * F.lit(p))
         for tag, rank in (("lo", lo), ("hi", lo + 1)):
-            holds = (first_rank <= rank) & (rank < F.col("_hi"))
+            holds = (first_rank <= rank) & (rank < hi)
             aggs.append(F.max(F.when(holds, F.col(value))).alias(f"_{tag}_{name}"))
-    picked = ranked.groupBy(*keys).agg(*aggs)
+    picked = ranked.groupBy("_g").agg(*aggs)
     outs = []
     for name, p in zip(names, percentiles):
         h = (F.col("_n") - 1) * F.lit(p)
         frac = h - F.floor(h)
         lo_v, hi_v = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        outs.append(
-            F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name)
-        )
-    return picked.select(*keys, *outs)
+        outs.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(name))
+    return picked.select(*[F.col(f"_g.{k}").alias(k) for k in keys], *outs)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.numeric import pct_half_up
+from loglens.functions.stats import nan_flag, percentile_sketch, restore_nan
 from loglens.functions.times import epoch_bucket_start
 from loglens.operators.joins import join_on_keys
 from loglens.operators.quantiles import exact_percentiles
@@ -57,19 +58,23 @@ def endpoint_stats(df: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFr
 
     The three percentiles share one sketch per group.
     """
-    pct = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
+    pct = percentile_sketch("latency_ms", [0.5, 0.95, 0.99], accuracy)
     g = df.groupBy("endpoint", "method").agg(
         F.count(F.lit(1)).alias("requests"),
         _errors().alias("errors"),
         F.round(F.avg("latency_ms"), 2).alias("mean_latency_ms"),
         pct.alias("_p"),
+        nan_flag("latency_ms").alias("_nan"),
         F.round(F.sum("bytes") / MIB, 1).alias("mb_served"),
     )
+    def p(i: int) -> Column:
+        return F.round(restore_nan(F.col("_p")[i], F.col("_nan")), 2)
+
     return (
         g.withColumns({
-            "p50_ms": F.round(F.col("_p")[0], 2),
-            "p95_ms": F.round(F.col("_p")[1], 2),
-            "p99_ms": F.round(F.col("_p")[2], 2),
+            "p50_ms": p(0),
+            "p95_ms": p(1),
+            "p99_ms": p(2),
             "error_rate_pct": pct_half_up("errors", "requests", 3),
         })
         .select(*_ENDPOINT_COLUMNS)
@@ -127,9 +132,13 @@ def service_health(df: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFr
         F.count(F.lit(1)).alias("requests"),
         _errors().alias("server_errors"),
         _client_errors().alias("client_errors"),
-        F.round(F.percentile_approx("latency_ms", 0.95, accuracy), 2).alias("p95_ms"),
+        percentile_sketch("latency_ms", 0.95, accuracy).alias("_p95"),
+        nan_flag("latency_ms").alias("_nan"),
     )
-    return g.orderBy(F.col("requests").desc(), *_asc("service", "region"))
+    return g.select(
+        "service", "region", "requests", "server_errors", "client_errors",
+        F.round(restore_nan(F.col("_p95"), F.col("_nan")), 2).alias("p95_ms"),
+    ).orderBy(F.col("requests").desc(), *_asc("service", "region"))
 
 
 def service_health_exact(df: DataFrame) -> DataFrame:

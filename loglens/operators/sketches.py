@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.stats import nan_flag, percentile_sketch, restore_nan
 from loglens.functions.times import utc_date
 
 # Relative standard error of the HyperLogLog++ distinct counts (about 12 KB per group).
@@ -39,11 +40,12 @@ def latency_percentiles_by_region_approx(
     """
     g = _valid(events).groupBy("region").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy).alias("_p"),
+        percentile_sketch("latency_ms", [0.5, 0.9, 0.99], accuracy).alias("_p"),
+        nan_flag("latency_ms").alias("_nan"),
     )
     return g.select(
         "region", "requests",
-        F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p90_ms"), F.col("_p")[2].alias("p99_ms"),
+        *[restore_nan(F.col("_p")[i], F.col("_nan")).alias(n) for i, n in enumerate(("p50_ms", "p90_ms", "p99_ms"))],
     )
 
 

@@ -2,12 +2,12 @@
 
 Steps, in order:
 
-1. ``classify``: every line is parsed once and classified; the line accounting is
-   collected by ``DataFrame.observe`` during the same pass, and the lines are written
-   to a staging table (typed fields for accepted lines, raw text and reason for
-   rejected ones). The staging table cuts the lineage: later steps read Parquet
-   columns instead of re-parsing JSON, and a lost executor costs a re-read of staged
-   files, not of the raw corpus.
+1. ``classify``: every line is parsed once, classified and written to a staging table
+   (typed fields for accepted lines, raw text and reason for rejected ones, key and
+   reason alone for blank ones). The staging table cuts the lineage: later steps read
+   Parquet columns instead of re-parsing JSON, and a lost executor costs a re-read of
+   staged files, not of the raw corpus. The line accounting is a count per reason over
+   the staged reason column.
 2. ``endpoint_stats``, ``error_timeline``, ``service_health``, ``top_users`` and
    ``quarantined_lines``: four reports over the accepted rows and the rejected lines
    with raw text and reason, each written as its own Parquet table. They are
@@ -31,7 +31,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import ingest, reports
@@ -46,11 +46,11 @@ POSITIONS = ["_block", "_pos"]
 
 
 def staged_lines(classified: DataFrame, keep_positions: bool = False) -> DataFrame:
-    """Lines in the staging layout: typed fields for accepted lines, raw text for rejects.
+    """Every line in the staging layout: typed fields for accepted lines, raw text for
+    rejects, and only key and reason for blank lines.
 
-    With ``keep_positions`` every line is kept with its split position (blank lines as
-    bare position rows), so line numbers can be derived from the staging table alone;
-    otherwise blank lines are left out.
+    With ``keep_positions`` lines are keyed by their split position instead of line_no,
+    so line numbers can be derived from the staging table alone.
     """
     accepted = F.col("reason") == F.lit(ACCEPTED)
     cols = []
@@ -58,8 +58,7 @@ def staged_lines(classified: DataFrame, keep_positions: bool = False) -> DataFra
         value = F.col("_ts") if name == "ts" else F.col(f"_rec.{name}").cast(dtype)
         cols.append(F.when(accepted, value).alias(name))
     keys = ["shard", *POSITIONS] if keep_positions else ["shard", "line_no"]
-    rows = classified if keep_positions else classified.where(F.col("reason") != F.lit(BLANK))
-    return rows.select(
+    return classified.select(
         *keys,
         "reason",
         *cols,
@@ -97,9 +96,20 @@ def _previous_run_stopped(spark: SparkSession, out: str) -> bool:
 
 def _timed_write(df: DataFrame, path: str) -> tuple[int, float]:
     t = time.time()
-    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
-    return int(obs.get["n"]), time.time() - t
+    write_table(df, path)
+    rows = df.sparkSession.read.parquet(path).count()
+    return rows, time.time() - t
+
+
+def _accounting(stage: DataFrame) -> dict[str, int]:
+    """Line counts per class from the staged reason column (at most six rows)."""
+    by_reason = {r["reason"]: int(r["n"]) for r in stage.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {
+        "physical_lines": sum(by_reason.values()),
+        "rows_parsed": by_reason.get(ACCEPTED, 0),
+        "rows_rejected": sum(by_reason.get(r, 0) for r in REJECT_REASONS),
+        "blank_lines": by_reason.get(BLANK, 0),
+    }
 
 
 def publish_log_reports(
@@ -128,15 +138,13 @@ def publish_log_reports(
 
     t0 = time.time()
     stage_seconds: dict[str, float] = {}
-    accounting = Observation("line_accounting")
-    classified = ingest.classify(lines).observe(accounting, *ingest.accounting_measures())
-    write_table(staged_lines(classified, keep_positions=not numbered), f"{out}/_staging/classified_lines")
-    counts = accounting.get
+    write_table(staged_lines(ingest.classify(lines), keep_positions=not numbered), f"{out}/_staging/classified_lines")
+    stage = spark.read.parquet(f"{out}/_staging/classified_lines")
+    counts = _accounting(stage)
     stage_seconds["classify"] = read_seconds = time.time() - t0
     if stop_after == "classify":
         return None
 
-    stage = spark.read.parquet(f"{out}/_staging/classified_lines")
     accepted = stage.where(F.col("reason") == F.lit(ACCEPTED)).select(*FIELD_NAMES)
     outputs = {name: _report(name, accepted, window_seconds, top_k) for name in REPORT_TABLES}
     outputs["quarantined_lines"] = _quarantine(stage, numbered)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.numeric import pct_half_up
+from loglens.functions.stats import nan_flag, percentile_sketch, restore_nan
 from loglens.functions.times import seconds_between
 
 LATENESS_SECONDS = 600
@@ -68,9 +69,13 @@ def endpoint_p95_stream(
     most n / accuracy), emitted once per window when final."""
     g = _watermarked(stream, lateness_seconds).groupBy(F.window("ts", window).alias("w"), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.percentile_approx("latency_ms", 0.95, accuracy).alias("p95_ms"),
+        percentile_sketch("latency_ms", 0.95, accuracy).alias("_p95"),
+        nan_flag("latency_ms").alias("_nan"),
+    )
+    return g.select(
+        F.col("w.start").alias("window_start"), "endpoint", "requests",
+        restore_nan(F.col("_p95"), F.col("_nan")).alias("p95_ms"),
     )
-    return g.select(F.col("w.start").alias("window_start"), "endpoint", "requests", "p95_ms")
 
 
 def service_health_counts_stream(stream: DataFrame) -> DataFrame:

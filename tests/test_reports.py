@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from loglens import queries as q
 from loglens.operators import reports
@@ -104,3 +105,25 @@ def test_top_users_cut_prefers_smaller_ids(spark):
     )
     got = [r.user_id for r in reports.top_users(df, limit=3).collect()]
     assert got == ["a", "b", "c"]
+
+
+def test_exact_percentiles_of_a_hot_group_spread_over_partitions(spark):
+    import numpy as np
+
+    from loglens.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(7)
+    hot = rng.lognormal(3.0, 1.0, 40000).round(3)
+    # Made-up values: one group holding nearly all rows, a small group with ties, a null
+    # key and a group whose values are all null.
+    rows = [("hot", float(v)) for v in hot] + [("small", v) for v in (1.0, 2.0, 2.0, 10.0)]
+    rows += [(None, 5.0), (None, 7.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    got = {r.k: r for r in exact_percentiles(df, ["k"], "v", [0.5, 0.95, 0.99], ["p50", "p95", "p99"]).collect()}
+    assert set(got) == {"hot", "small", None}
+    for key, vals in (("hot", hot), ("small", [1.0, 2.0, 2.0, 10.0]), (None, [5.0, 7.0])):
+        want = np.percentile(np.array(vals), [50, 95, 99])
+        assert [got[key].p50, got[key].p95, got[key].p99] == pytest.approx(list(want), rel=1e-12)
+    counted = df.groupBy("k", "v").count().repartitionByRange(8, "k", "v")
+    spread = counted.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread > 1
