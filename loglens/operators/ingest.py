@@ -199,3 +199,18 @@ def accounting_by_shard(classified: DataFrame) -> DataFrame:
     return with_reconciliation(counts).select(
         "shard", "landed_at", "physical_lines", "rows_parsed", "rows_rejected", "blank_lines", "reject_rate_pct"
     )
+
+
+def shard_landing_delay(classified: DataFrame) -> DataFrame:
+    """Per landed shard: lines, accepted lines, the first and last event time among them,
+    and how long after its last event the shard landed (seconds; null without events)."""
+    accepted = F.col("reason") == F.lit(ACCEPTED)
+    g = classified.groupBy("shard").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("physical_lines"),
+        F.count(F.when(accepted, 1)).alias("rows_parsed"),
+        F.min(F.when(accepted, F.col(_TS))).alias("first_event"),
+        F.max(F.when(accepted, F.col(_TS))).alias("last_event"),
+    )
+    delay = (F.unix_micros("landed_at") - F.unix_micros("last_event")) / F.lit(1_000_000.0)
+    return g.withColumn("landing_delay_s", delay)

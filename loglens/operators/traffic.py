@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.flags import with_status_flags
-from loglens.functions.numeric import pct_half_up
+from loglens.functions.numeric import half_up_ratio, pct_half_up
 from loglens.functions.text import route_path
-from loglens.functions.times import epoch_bucket_index, hour_start, seconds_between
-from loglens.operators.joins import broadcast_if_small
+from loglens.functions.times import epoch_bucket_index, hour_start, seconds_between, utc_date
+from loglens.operators.joins import broadcast_if_small, join_on_keys
+from loglens.operators.quantiles import exact_percentiles
 
 SESSION_GAP_SECONDS = 30 * 60
 LATE_AFTER_SECONDS = 10 * 60
@@ -351,3 +352,57 @@ SELECT path, count(*)::BIGINT AS requests, count(*) FILTER (WHERE status = 404):
 FROM p WHERE path NOT IN (SELECT endpoint FROM route_catalog)
 GROUP BY path
 """
+
+
+# ---- service-level views -------------------------------------------------------------
+
+AVAILABILITY_TARGET_PPM = 999_000  # 99.9% of requests without a server error
+
+
+def error_budget_burn(events: DataFrame, target_ppm: int = AVAILABILITY_TARGET_PPM) -> DataFrame:
+    """Per service and UTC date: requests, 5xx, availability and the share of the day's
+    error budget spent (100 = exactly the budget the availability target allows)."""
+    allowed_ppm = 1_000_000 - target_ppm
+    g = _present(events, "ts", "status").groupBy("service", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), _errors().alias("server_errors")
+    )
+    ok = F.col("requests") - F.col("server_errors")
+    return g.select(
+        "service", "day", "requests", "server_errors",
+        pct_half_up(ok, "requests", 3).alias("availability_pct"),
+        half_up_ratio("server_errors", "requests", 2, factor=100 * 1_000_000 // allowed_ppm).alias("budget_spent_pct"),
+    )
+
+
+def region_latency_skew(events: DataFrame) -> DataFrame:
+    """Per endpoint and region: exact p95 latency against the endpoint's p95 over all
+    regions, to find slow edges. ratio = region p95 / endpoint p95 (null when either is
+    null or the endpoint p95 is 0)."""
+    rows = _present(events, "ts", "status")
+    by_region = exact_percentiles(rows, ["endpoint", "region"], "latency_ms", [0.95], ["p95_ms"])
+    overall = exact_percentiles(rows, ["endpoint"], "latency_ms", [0.95], ["endpoint_p95_ms"])
+    counts = rows.groupBy("endpoint", "region").agg(F.count(F.lit(1)).alias("requests"))
+    joined = join_on_keys(join_on_keys(counts, by_region, ["endpoint", "region"], "left"), overall, ["endpoint"], "left")
+    ratio = F.when(F.col("endpoint_p95_ms") != 0, F.col("p95_ms") / F.col("endpoint_p95_ms"))
+    return joined.select("endpoint", "region", "requests", "p95_ms", "endpoint_p95_ms", ratio.alias("ratio"))
+
+
+ERROR_BUDGET_BURN_SQL = """
+SELECT service, CAST(to_timestamp((epoch_us(ts) // 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*)::BIGINT AS requests, count(*) FILTER (WHERE status >= 500)::BIGINT AS server_errors,
+       ((200000 * (count(*) - count(*) FILTER (WHERE status >= 500)) + count(*)) // (2 * count(*))) / 1000.0
+         AS availability_pct,
+       ((20000000 * count(*) FILTER (WHERE status >= 500) + count(*)) // (2 * count(*))) / 100.0 AS budget_spent_pct
+FROM request_events WHERE ts IS NOT NULL AND status IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REGION_LATENCY_SKEW_SQL = """
+WITH r AS (SELECT * FROM request_events WHERE ts IS NOT NULL AND status IS NOT NULL),
+e AS (SELECT endpoint, quantile_cont(latency_ms, 0.95) AS endpoint_p95_ms FROM r GROUP BY endpoint),
+g AS (SELECT endpoint, region, count(*)::BIGINT AS requests, quantile_cont(latency_ms, 0.95) AS p95_ms
+      FROM r GROUP BY endpoint, region)
+SELECT g.endpoint, g.region, g.requests, g.p95_ms, e.endpoint_p95_ms,
+       CASE WHEN e.endpoint_p95_ms <> 0 THEN g.p95_ms / e.endpoint_p95_ms END AS ratio
+FROM g LEFT JOIN e ON g.endpoint IS NOT DISTINCT FROM e.endpoint
+"""

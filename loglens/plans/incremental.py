@@ -65,4 +65,4 @@ def committed_rows(spark: SparkSession, state_dir: str, table: str = "accepted")
     paths = _paths(state_dir)
     rows = spark.read.parquet(paths[table])
     committed = spark.read.parquet(paths["processed"]).select("batch").distinct()
-    return rows.join(F.broadcast(committed), "batch", "left_semi").drop("batch")
+    return rows.join(broadcast_if_small(committed), "batch", "left_semi").drop("batch")

@@ -388,3 +388,20 @@ def synthesize_log_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = workspace.new_folder(spark, "synthetic-corpus")
     corpus.synthesize_log_corpus(spark, _feed_size(spark, tables_dir), out, shards=8, compression="gzip")
     return ingest.classify(corpus.corpus_lines(spark, out)).select("shard", "line_no", "line", "reason")
+
+
+# ---- service-level views ---------------------------------------------------------------
+
+def shard_landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after its last event each landed shard arrived."""
+    return ingest.shard_landing_delay(_classified(spark, tables_dir))
+
+
+def error_budget_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily availability and error-budget use per service against a 99.9% target."""
+    return traffic.error_budget_burn(tables.request_events(spark, tables_dir))
+
+
+def region_latency_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's exact p95 latency per endpoint against the endpoint's overall p95."""
+    return traffic.region_latency_skew(tables.request_events(spark, tables_dir))

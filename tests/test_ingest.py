@@ -183,3 +183,25 @@ def test_single_parse_in_plan(spark, sf01):
     """Filters on parsed fields must not duplicate the JSON parser in the plan."""
     plan = q.accepted_requests(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1, plan
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_shard_landing_delay_matches_brute_force(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    raw = con.execute(f"SELECT shard, landed_at, line FROM read_parquet('{d}/access_lines.parquet')").fetchall()
+    want: dict = {}
+    for shard, landed, line in raw:
+        w = want.setdefault(shard, {"landed": landed, "lines": 0, "ok": 0, "events": []})
+        w["landed"] = max(w["landed"], landed)
+        w["lines"] += 1
+        if linecheck.classify(line) == "accepted":
+            w["ok"] += 1
+            w["events"].append(linecheck.parse_instant(linecheck.text_of(linecheck.first_object(line)["ts"])))
+    got = {r.shard: r for r in q.shard_landing_delay(spark, d).collect()}
+    assert set(got) == set(want)
+    for shard, w in want.items():
+        r = got[shard]
+        assert (r.physical_lines, r.rows_parsed) == (w["lines"], w["ok"])
+        last = max(w["events"])
+        assert r.landing_delay_s == pytest.approx((w["landed"] - last).total_seconds(), abs=1e-6)

@@ -131,3 +131,12 @@ def test_incident_classifier_separates_held_out_minutes(spark, sf1):
     rank_sum = sum(i + 1 for i, (_, lab) in enumerate(ranked) if lab == 1)
     auc = (rank_sum - len(pos) * (len(pos) + 1) / 2) / (len(pos) * len(neg))
     assert auc > 0.7, auc
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+@pytest.mark.parametrize("query,sql", [(q.error_budget_burn, traffic.ERROR_BUDGET_BURN_SQL),
+                                       (q.region_latency_skew, traffic.REGION_LATENCY_SKEW_SQL)],
+                         ids=["error_budget_burn", "region_latency_skew"])
+def test_service_level_views_match_sql(spark, request, folder, query, sql):
+    d = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, d), d, sql)
