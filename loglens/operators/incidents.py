@@ -18,6 +18,7 @@ from loglens.functions.numeric import pct_half_up
 from loglens.functions.stats import percentile_sketch
 from loglens.functions.times import epoch_bucket_index, hour_start
 from loglens.operators.joins import broadcast_if_small, join_on_keys
+from loglens.operators.prefix import running_sums
 from loglens.operators.quantiles import exact_percentiles
 
 _US = 1_000_000
@@ -176,18 +177,21 @@ def labeled_windows(events: DataFrame, incidents: DataFrame, seconds: int = 300)
 def tune_error_rate_threshold(events: DataFrame, incidents: DataFrame, seconds: int = 300) -> DataFrame:
     """The 5xx-rate threshold among observed rates that best separates declared-incident
     windows from the rest by F1 (ties to the smallest threshold), with its precision and
-    recall. Windows are first reduced to one row per distinct rate; the running counts
-    run over those rows, whose number is bounded by the number of windows."""
+    recall. Windows are first reduced to one row per distinct rate; running TP and FP
+    counts over the rates in descending order are taken over range partitions of those
+    rows, so no step holds them all in one task."""
     lab = labeled_windows(events, incidents, seconds)
     totals = lab.agg(F.count(F.lit(1)).alias("windows"), F.sum("label").cast("long").alias("positives"))
     by_rate = lab.groupBy("rate").agg(
-        F.sum("label").alias("_pos"), (F.count(F.lit(1)) - F.sum("label")).alias("_neg")
+        F.sum("label").cast("long").alias("_pos"), (F.count(F.lit(1)) - F.sum("label")).cast("long").alias("_neg")
     )
-    desc = Window.orderBy(F.col("rate").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    tp, fp = F.sum("_pos").over(desc), F.sum("_neg").over(desc)
-    p = F.sum("_pos").over(everything)
-    cum = by_rate.select("rate", tp.alias("tp"), fp.alias("fp"), p.alias("p"))
+    # Windows at or above each threshold, counted over rates in descending order.
+    cum = running_sums(by_rate, [F.col("rate").desc()], ["_pos", "_neg"]).select(
+        "rate", F.col("_pos_running").alias("tp"), F.col("_neg_running").alias("fp")
+    )
+    # totals is one row: every threshold row takes P from it.
+    one_row = totals.select(F.lit(1).alias("_k"), F.col("positives").alias("p"))
+    cum = cum.withColumn("_k", F.lit(1)).join(F.broadcast(one_row), "_k").drop("_k")
     f1 = (2 * F.col("tp")) / (2 * F.col("tp") + F.col("fp") + (F.col("p") - F.col("tp")))
     best = (
         cum.where(F.col("p") > 0)

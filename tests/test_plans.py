@@ -86,3 +86,22 @@ def test_classification_is_exhaustive(spark, sf01):
     reasons = {r.reason for r in got.select("reason").distinct().collect()}
     assert reasons <= {"accepted", "blank", "malformed", "missing_ts", "missing_status", "bad_ts"}
     assert got.groupBy("shard", "line_no").count().where("count > 1").count() == 0
+
+
+def test_running_sums_match_a_sequential_cumulative_sum(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from loglens.operators.prefix import running_sums
+
+    rnd = random.Random(3)
+    # Made-up (key, amount) pairs with distinct keys, spread over several partitions.
+    rows = [(i * 7 % 1009, rnd.randint(0, 50)) for i in range(1009)]
+    df = spark.createDataFrame(rows, "k int, v long").repartition(5)
+    got = {r.k: r.v_running for r in running_sums(df, [F.col("k").desc()], ["v"], partitions=6).collect()}
+    acc, want = 0, {}
+    for k, v in sorted(rows, key=lambda kv: -kv[0]):
+        acc += v
+        want[k] = acc
+    assert got == want
