@@ -6,6 +6,8 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loglens import queries as q
@@ -30,7 +32,9 @@ def _same(a, b):
     assert sorted(map(repr, ra)) == sorted(map(repr, rb))
 
 
-def test_publish_log_reports_tables(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_publish_log_reports_tables(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     out = workspace.new_folder(spark, "test-publish")
     lines = tables.access_lines(spark, sf01)
     summary = publish.publish_log_reports(spark, lines, out).first()
