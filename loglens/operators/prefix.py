@@ -3,7 +3,8 @@
 A window with an ORDER BY but no PARTITION BY sends every row to one task. Instead the
 rows are range-partitioned on the order, each partition takes running totals of its own
 rows, and a small table of per-partition totals (one row per partition) is
-prefix-summed to give each partition its starting offset.
+prefix-summed to give each partition its starting offset. Both read the same range
+exchange (Spark reuses it within the query), so their partition ids agree.
 """
 
 from __future__ import annotations

@@ -14,6 +14,9 @@ group:
 4. a small table of per-(partition, group) totals (about one row per partition, plus
    one per group) is prefix-summed to give each partition's rank offset per group;
 5. one more aggregation picks, per group, the two values around each target rank.
+
+Steps 3 and 4 read the same range exchange (Spark reuses it within the query), so their
+partition ids agree.
 """
 
 from __future__ import annotations
