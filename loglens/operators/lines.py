@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loglens.functions.text import is_blank_line
 from loglens.workspace import shared_root
@@ -52,85 +48,60 @@ def duplicate_line_report(lines: DataFrame, broadcast_limit: int = DUPLICATE_KEY
 KNOWN_KEYS = set(FIELD_NAMES)
 _TEXT_KEYS = [k for k in FIELD_NAMES if k not in ("status", "latency_ms", "bytes")]
 
-_KEY_TYPES = T.ArrayType(T.StructType([
-    T.StructField("key_name", T.StringType()),
-    T.StructField("kind", T.StringType()),
-]))
-
+# Strict JSON for the key scan: a bare NaN token or single quotes make the line invalid.
+_OBJECT_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-def key_kinds_udf():
-    """A pandas UDF giving, per line, the top-level keys and the JSON kind of each value,
-    or null when the line does not begin with one complete JSON object.
 
-    Kinds: null, boolean, int32, int64, bigint (beyond 64 bits), number (any other JSON
-    number), nan_string (the string "NaN"), string, array, object. A key repeated in one
-    object counts once, with its last value, as JSON readers keep it. The helpers live
-    inside this factory so the UDF ships to executors by value.
+def top_level_values(lines: DataFrame) -> DataFrame:
+    """One row per (line, top-level key) of every line that begins with one complete JSON
+    object: key_name and the value as a variant, which keeps the JSON type of the token
+    as written (integer, decimal or exponent number, string, boolean, null, object,
+    array). A key repeated in one object keeps its last value, as JSON readers do.
     """
-
-    def reject(name):
-        raise ValueError(name)
-
-    def kind_of(v) -> str:
-        if v is None:
-            return "null"
-        if isinstance(v, bool):
-            return "boolean"
-        if isinstance(v, int):
-            if -(2 ** 31) <= v < 2 ** 31:
-                return "int32"
-            return "int64" if -(2 ** 63) <= v < 2 ** 63 else "bigint"
-        if isinstance(v, float):
-            return "number"
-        if isinstance(v, str):
-            return "nan_string" if v == "NaN" else "string"
-        return "array" if isinstance(v, list) else "object"
-
-    def top_level_kinds(line):
-        s = line.lstrip(" \t\r\n")
-        if not s.startswith("{"):
-            return None
-        objects: list = []
-
-        def keep_pairs(items):
-            objects.append(items)
-            return dict(items)
-
-        try:
-            json.JSONDecoder(object_pairs_hook=keep_pairs, parse_constant=reject).raw_decode(s)
-        except ValueError:
-            return None
-        # Nested objects are decoded first; the outermost one completes last.
-        kinds = {k: kind_of(v) for k, v in objects[-1]}
-        return [{"key_name": k, "kind": kd} for k, kd in kinds.items()]
-
-    @F.pandas_udf(_KEY_TYPES)
-    def key_kinds(lines: pd.Series) -> pd.Series:
-        return lines.map(top_level_kinds)
-
-    return key_kinds
+    obj = F.from_json(F.col("line"), "map<string,variant>", _OBJECT_OPTIONS)
+    entries = F.map_entries(obj)
+    # Drop an entry when the same key comes again later in the object. Repeated keys are
+    # rare, so the pairwise scan runs only for objects whose key count shows a repeat.
+    last_only = F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
+                               lambda later: later["key"] == e["key"])
+        | (i == F.size(entries) - 1),
+    )
+    repeats = F.size(F.array_distinct(F.map_keys(obj))) < F.size(obj)
+    return lines.select(F.explode(F.when(repeats, last_only).otherwise(entries)).alias("_e")).select(
+        F.col("_e.key").alias("key_name"), F.col("_e.value").alias("value")
+    )
 
 
 def schema_drift_report(lines: DataFrame) -> DataFrame:
     """Per top-level key seen in lines that begin with one complete JSON object: how many
     lines carry it, whether the schema knows it, how often it is null, and how often a
-    known key carries a value of the wrong JSON type.
+    known key carries a value of the wrong JSON type (text keys not a string, status
+    not an integer within 32 bits, latency_ms neither a number nor "NaN", bytes not an
+    integer within 64 bits).
 
-    Python only tokenizes each line and reports (key, kind) pairs, in Arrow batches; the
-    counting is a Spark aggregation keyed by key name, combined map-side.
+    One JVM parse per line; the counts combine map-side by key name.
     """
-    kinds = lines.select(F.explode(key_kinds_udf()("line")).alias("k")).select("k.key_name", "k.kind")
-    kind, key = F.col("kind"), F.col("key_name")
+    kv = top_level_values(lines)
+    v, key = F.col("value"), F.col("key_name")
+    kind = F.schema_of_variant(v)
+    is_null = F.is_variant_null(v)
+    is_string = kind == F.lit("STRING")
+    is_int64 = kind == F.lit("BIGINT")
+    is_int32 = is_int64 & F.try_variant_get(v, "$", "int").isNotNull()
+    is_number = is_int64 | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    is_nan_text = is_string & (F.try_variant_get(v, "$", "string") == F.lit("NaN"))
     wrong = (
-        F.when(key.isin(_TEXT_KEYS), kind != "string")
-        .when(key == "status", kind != "int32")
-        .when(key == "latency_ms", ~kind.isin("int32", "int64", "bigint", "number", "nan_string"))
-        .when(key == "bytes", ~kind.isin("int32", "int64"))
+        F.when(key.isin(_TEXT_KEYS), ~is_string)
+        .when(key == "status", ~is_int32)
+        .when(key == "latency_ms", ~(is_number | is_nan_text))
+        .when(key == "bytes", ~is_int64)
         .otherwise(F.lit(False))
-    ) & (kind != "null")
-    counts = kinds.groupBy("key_name").agg(
+    ) & ~is_null
+    counts = kv.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(kind == "null", 1)).alias("null_lines"),
+        F.count(F.when(is_null, 1)).alias("null_lines"),
         F.count(F.when(wrong, 1)).alias("wrong_type_lines"),
     )
     return counts.select(

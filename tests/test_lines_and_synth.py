@@ -77,7 +77,7 @@ def test_schema_drift_matches_brute_force(spark, request, folder):
 def test_schema_drift_line_cases(spark):
     # Made-up lines covering repeated keys, nested values and wrong types.
     texts = ['{"ts":1,"status":"200","extra":{"a":1},"extra":null}', '{"latency_ms":"NaN","bytes":2.0}', "[]",
-             '{"st\\u0061tus":3000000000} tail']
+             '{"st\\u0061tus":3000000000} tail', '{"bare":NaN}', "{'quoted':1}"]
     got = {r.key_name: tuple(r)[1:] for r in schema_drift_report(_lines(spark, texts)).collect()}
     assert got == {
         "ts": (True, 1, 0, 1), "status": (True, 2, 0, 2), "extra": (False, 1, 1, 0),
