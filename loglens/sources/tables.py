@@ -18,15 +18,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the session has task slots.
+    """Deal a narrow scan's rows over every task slot.
 
     A table stored as a few large row groups reads as a few tasks, however many cores
-    there are. When that happens the rows are dealt round-robin to every slot; filters
-    and column pruning still reach the scan below. Inputs that already split into enough
-    partitions, as any large table does, are left untouched.
+    there are. When the scan would keep at most a quarter of the slots busy, the rows are
+    dealt round-robin to every slot; filters and column pruning still reach the scan
+    below. Wider scans, as any large table gives, are left untouched: moving every row
+    would cost more than the idle slots do.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() * 4 <= slots:
         return df.repartition(slots)
     return df
 
