@@ -240,7 +240,7 @@ def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60)
         rate_over(-4, 0).alias("error_rate_5m"),
         rate_over(-14, 0).alias("error_rate_15m"),
         rate_over(-7, 7).alias("error_rate_centered_15m"),
-        F.coalesce(F.col("p95_ms") / typical_p95, F.lit(1.0)).alias("p95_vs_typical"),
+        F.coalesce(F.when(typical_p95 > 0, F.col("p95_ms") / typical_p95), F.lit(1.0)).alias("p95_vs_typical"),
     )
     start = _bucket_time(F.col("_b"), seconds)
     end = _bucket_time(F.col("_b") + 1, seconds)
