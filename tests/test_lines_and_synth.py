@@ -161,3 +161,14 @@ def test_synthesized_corpus_files(spark, sf01):
     assert df.select("shard").distinct().count() == 8
     reasons = {r.reason for r in df.select("reason").distinct().collect()}
     assert reasons <= {"accepted", "blank", "malformed"}
+
+
+def test_generated_incidents_top_the_error_timeline(spark):
+    """The two incident ranges of a generated corpus are the worst minutes of its timeline."""
+    from loglens.operators import reports
+
+    # 60,000 rows are 50 minutes of traffic; each incident range fully covers a minute or more.
+    requests = synth.synth_requests(spark, 60000)
+    top = reports.error_timeline(requests, 60).limit(3).collect()
+    assert {r.service for r in top} <= {"feed-svc", "orders-svc"}
+    assert min(r.error_rate_pct for r in top) > 20
