@@ -134,7 +134,6 @@ def publish_log_reports(
     out = output_dir.rstrip("/")
     run_id = uuid.uuid4().hex
     recovered = _previous_run_stopped(spark, out)
-    spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").parquet(f"{out}/_run")
 
     t0 = time.time()
     stage_seconds: dict[str, float] = {}
@@ -142,6 +141,9 @@ def publish_log_reports(
     stage = spark.read.parquet(f"{out}/_staging/classified_lines")
     counts = _accounting(stage)
     stage_seconds["classify"] = read_seconds = time.time() - t0
+    # Mark the run as started before the first published table changes (staging is not
+    # published), so a later run can tell that this one stopped part-way.
+    spark.range(1).select(F.lit(run_id).alias("run_id")).write.mode("overwrite").parquet(f"{out}/_run")
     if stop_after == "classify":
         return None
 
