@@ -172,3 +172,10 @@ def test_generated_incidents_top_the_error_timeline(spark):
     top = reports.error_timeline(requests, 60).limit(3).collect()
     assert {r.service for r in top} <= {"feed-svc", "orders-svc"}
     assert min(r.error_rate_pct for r in top) > 20
+
+
+def test_rendered_corpus_is_the_same_at_any_partitioning(spark):
+    a = synth.rendered_lines(synth.synth_requests(spark, 5000, partitions=1))
+    b = synth.rendered_lines(synth.synth_requests(spark, 5000, partitions=7))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.count() == 5000
