@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.stats import nan_flag, percentile_sketch, restore_nan
+from loglens.functions.stats import nan_as_inf, nan_flag, percentile_sketch, restore_nan
 from loglens.functions.times import utc_date
 
 # Relative standard error of the HyperLogLog++ distinct counts (about 12 KB per group).
@@ -120,10 +120,15 @@ def heavy_hitter_users_approx(events: DataFrame, share: float = 0.01, counters:
 # ---- mergeable daily latency sketches --------------------------------------------------
 
 def daily_latency_sketches(events: DataFrame, k: int = KLL_K) -> DataFrame:
-    """One KLL latency sketch per (UTC date, endpoint), with the exact request count."""
+    """One KLL latency sketch per (UTC date, endpoint), with the exact request count.
+
+    The sketch sees NaN as +Infinity (it would skip NaN otherwise), and has_nan records
+    whether the day held one, so merged percentiles rank NaN above every number.
+    """
     return _valid(events).groupBy(utc_date("ts").alias("day"), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.kll_sketch_agg_double(F.col("latency_ms"), k).alias("latency_sketch"),
+        F.kll_sketch_agg_double(nan_as_inf("latency_ms"), k).alias("latency_sketch"),
+        nan_flag("latency_ms").alias("has_nan"),
     )
 
 
@@ -133,11 +138,12 @@ def merge_latency_sketches(daily: DataFrame, percentiles: tuple[float, ...] = (0
         F.sum("requests").cast("long").alias("requests"),
         F.kll_merge_agg_double("latency_sketch").alias("_s"),
         F.sum(F.kll_sketch_get_n_double("latency_sketch")).alias("_n"),
+        F.max("has_nan").alias("_nan"),
     )
     cols = [
-        F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_s", F.lit(p))).alias(
-            f"p{int(round(p * 100))}_ms"
-        )
+        F.when(
+            F.col("_n") > 0, restore_nan(F.kll_sketch_get_quantile_double("_s", F.lit(p)), F.col("_nan"))
+        ).alias(f"p{int(round(p * 100))}_ms")
         for p in percentiles
     ]
     return merged.select("endpoint", "requests", *cols)

@@ -140,3 +140,19 @@ def test_incident_classifier_separates_held_out_minutes(spark, sf1):
 def test_service_level_views_match_sql(spark, request, folder, query, sql):
     d = request.getfixturevalue(folder)
     assert_same_rows(query(spark, d), d, sql)
+
+
+def test_daily_sketches_rank_nan_above_numbers(spark):
+    import datetime as dt
+
+    from loglens.operators import sketches
+
+    day = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    # Made-up latencies over two days for one endpoint; one of them is NaN.
+    rows = [(day + dt.timedelta(days=i % 2, minutes=i), 200, "/x", float(v))
+            for i, v in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 9, float("nan")])]
+    df = spark.createDataFrame(rows, "ts timestamp, status int, endpoint string, latency_ms double")
+    got = sketches.merge_latency_sketches(sketches.daily_latency_sketches(df)).first()
+    assert got.requests == 10
+    assert got.p50_ms == 5.0
+    assert math.isnan(got.p99_ms)
