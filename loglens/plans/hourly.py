@@ -82,6 +82,10 @@ def merge_hourly_counts(spark: SparkSession, path: str, events: DataFrame, batch
     newest logged version, so a merge that stops before its log row leaves the table
     as it was. A batch id already in the log is a no-op, so merging the same batch
     twice changes nothing. Returns whether the batch was applied.
+
+    Where a table format with MERGE INTO (Delta Lake, Apache Iceberg) is on the
+    classpath, the same upsert is one MERGE statement keyed on (hour_start, service,
+    endpoint) with null-safe key equality; this version needs only Parquet.
     """
     log = _applied(spark, path)
     applied: list[str] = []
