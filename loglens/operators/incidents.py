@@ -223,8 +223,10 @@ def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60)
         F.count(F.lit(1)).alias("requests"),
         _errors().alias("_errors"),
         F.count(F.when(F.col("status").between(400, 499), 1)).alias("_client"),
-        percentile_sketch("latency_ms", 0.95, 1000).alias("p95_ms"),
+        percentile_sketch("latency_ms", 0.95, 1000).alias("_p95"),
     )
+    # A minute holding a NaN latency sketches to +Infinity; as a feature it counts as unknown.
+    wins = wins.withColumn("p95_ms", F.coalesce(F.when(F.col("_p95") < F.lit(float("inf")), F.col("_p95")), F.lit(0.0)))
     series = Window.partitionBy("service").orderBy("_b")
 
     def rate_over(lo: int, hi: int) -> Column:
@@ -236,7 +238,7 @@ def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60)
         "service", "_b", "requests",
         (F.col("_errors") / F.col("requests")).alias("error_rate"),
         (F.col("_client") / F.col("requests")).alias("client_error_rate"),
-        F.coalesce(F.when(F.col("p95_ms") < F.lit(float("inf")), F.col("p95_ms")), F.lit(0.0)).alias("p95_ms"),
+        "p95_ms",
         rate_over(-4, 0).alias("error_rate_5m"),
         rate_over(-14, 0).alias("error_rate_15m"),
         rate_over(-7, 7).alias("error_rate_centered_15m"),
