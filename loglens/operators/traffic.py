@@ -406,3 +406,52 @@ SELECT g.endpoint, g.region, g.requests, g.p95_ms, e.endpoint_p95_ms,
        CASE WHEN e.endpoint_p95_ms <> 0 THEN g.p95_ms / e.endpoint_p95_ms END AS ratio
 FROM g LEFT JOIN e ON g.endpoint IS NOT DISTINCT FROM e.endpoint
 """
+
+
+def endpoint_latency_hourly_exact(events: DataFrame) -> DataFrame:
+    """Per endpoint and UTC hour: requests and exact p50/p95/p99 latency (interpolated),
+    for latency regressions that a whole-period view hides."""
+    rows = _present(events, "ts", "status").withColumn("hour_start", hour_start("ts"))
+    pcts = exact_percentiles(rows, ["endpoint", "hour_start"], "latency_ms", [0.5, 0.95, 0.99],
+                             ["p50_ms", "p95_ms", "p99_ms"])
+    counts = rows.groupBy("endpoint", "hour_start").agg(F.count(F.lit(1)).alias("requests"))
+    return join_on_keys(counts, pcts, ["endpoint", "hour_start"], "left").select(
+        "endpoint", "hour_start", "requests", "p50_ms", "p95_ms", "p99_ms"
+    )
+
+
+def error_budget_burn_sliding(
+    events: DataFrame, length: str = "6 hours", slide: str = "1 hour", target_ppm: int = AVAILABILITY_TARGET_PPM
+) -> DataFrame:
+    """Per service, over windows of ``length`` sliding every ``slide``: requests, 5xx and the
+    burn rate, the 5xx share divided by the share the availability target allows (1.0
+    spends the budget exactly as fast as it accrues)."""
+    allowed_ppm = 1_000_000 - target_ppm
+    g = _present(events, "ts", "status").groupBy(F.window("ts", length, slide).alias("w"), "service").agg(
+        F.count(F.lit(1)).alias("requests"), _errors().alias("server_errors")
+    )
+    return g.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "service", "requests",
+        "server_errors",
+        half_up_ratio("server_errors", "requests", 3, factor=1_000_000 // allowed_ppm).alias("burn_rate"),
+    )
+
+
+ENDPOINT_LATENCY_HOURLY_EXACT_SQL = """
+SELECT endpoint, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour_start, count(*)::BIGINT AS requests,
+       quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms,
+       quantile_cont(latency_ms, 0.99) AS p99_ms
+FROM request_events WHERE ts IS NOT NULL AND status IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ERROR_BUDGET_BURN_SLIDING_SQL = """
+WITH r AS (
+  SELECT (epoch_us(ts) // 3600000000) * 3600 AS hour_s, service, status
+  FROM request_events WHERE ts IS NOT NULL AND status IS NOT NULL
+), w AS (SELECT hour_s - 3600 * k AS start_s, service, status FROM r, range(0, 6) t(k))
+SELECT to_timestamp(start_s) AS window_start, to_timestamp(start_s + 21600) AS window_end, service,
+       count(*)::BIGINT AS requests, count(*) FILTER (WHERE status >= 500)::BIGINT AS server_errors,
+       ((2000000 * count(*) FILTER (WHERE status >= 500) + count(*)) // (2 * count(*))) / 1000.0 AS burn_rate
+FROM w GROUP BY start_s, service
+"""

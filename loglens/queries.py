@@ -405,3 +405,13 @@ def error_budget_burn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_latency_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's exact p95 latency per endpoint against the endpoint's overall p95."""
     return traffic.region_latency_skew(tables.request_events(spark, tables_dir))
+
+
+def endpoint_latency_hourly_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact p50/p95/p99 latency per endpoint per UTC hour."""
+    return traffic.endpoint_latency_hourly_exact(tables.request_events(spark, tables_dir))
+
+
+def error_budget_burn_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error-budget burn rate per service over six-hour windows sliding every hour."""
+    return traffic.error_budget_burn_sliding(tables.request_events(spark, tables_dir))

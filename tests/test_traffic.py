@@ -135,8 +135,11 @@ def test_incident_classifier_separates_held_out_minutes(spark, sf1):
 
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
 @pytest.mark.parametrize("query,sql", [(q.error_budget_burn, traffic.ERROR_BUDGET_BURN_SQL),
-                                       (q.region_latency_skew, traffic.REGION_LATENCY_SKEW_SQL)],
-                         ids=["error_budget_burn", "region_latency_skew"])
+                                       (q.region_latency_skew, traffic.REGION_LATENCY_SKEW_SQL),
+                                       (q.endpoint_latency_hourly_exact, traffic.ENDPOINT_LATENCY_HOURLY_EXACT_SQL),
+                                       (q.error_budget_burn_sliding, traffic.ERROR_BUDGET_BURN_SLIDING_SQL)],
+                         ids=["error_budget_burn", "region_latency_skew", "endpoint_latency_hourly_exact",
+                              "error_budget_burn_sliding"])
 def test_service_level_views_match_sql(spark, request, folder, query, sql):
     d = request.getfixturevalue(folder)
     assert_same_rows(query(spark, d), d, sql)
