@@ -139,7 +139,6 @@ def publish_log_reports(
     stage_seconds: dict[str, float] = {}
     write_table(staged_lines(ingest.classify(lines), keep_positions=not numbered), f"{out}/_staging/classified_lines")
     stage = spark.read.parquet(f"{out}/_staging/classified_lines")
-    counts = _accounting(stage)
     stage_seconds["classify"] = read_seconds = time.time() - t0
     # Mark the run as started before the first published table changes (staging is not
     # published), so a later run can tell that this one stopped part-way.
@@ -156,10 +155,13 @@ def publish_log_reports(
         for name in STEPS[1:STEPS.index(stop_after) + 1]:
             table_rows[name], stage_seconds[name] = _timed_write(outputs[name], f"{out}/{name}")
         return None
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+    # The accounting only has to be ready for the summary, so it runs beside the writes.
+    with ThreadPoolExecutor(max_workers=len(outputs) + 1) as pool:
+        counted = pool.submit(_accounting, stage)
         futures = {name: pool.submit(_timed_write, df, f"{out}/{name}") for name, df in outputs.items()}
         for name, fut in futures.items():
             table_rows[name], stage_seconds[name] = fut.result()
+        counts = counted.result()
 
     physical = int(counts["physical_lines"])
     parsed, rejected, blank = int(counts["rows_parsed"]), int(counts["rows_rejected"]), int(counts["blank_lines"])
