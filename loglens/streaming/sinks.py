@@ -5,8 +5,10 @@ makes each window land exactly once across restarts. ``run_changelog`` keeps run
 aggregates: every micro-batch writes the keys it changed under its batch id (replacing
 that batch's partition on a rerun), and ``latest_per_key`` reads each key's newest
 values. ``run_foreach_batch`` hands each micro-batch to an idempotent writer.
-All runners process what is available and stop (``availableNow``), and resume from the
-checkpoint folder when started again.
+By default the runners process what is available and stop (``availableNow``), which
+suits scheduled runs; with ``available_now=False`` they start a long-running query on a
+processing-time trigger and return it. Either way they resume from the checkpoint
+folder when started again.
 """
 
 from __future__ import annotations
@@ -20,31 +22,39 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.sinks.parquet import write_table
 
 
-def _finish(query: StreamingQuery) -> StreamingQuery:
+def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
+    if not available_now:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
-def run_append(stream: DataFrame, path: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def run_append(
+    stream: DataFrame, path: str, checkpoint: str, name: str | None = None,
+    available_now: bool = True, interval: str = "1 minute",
+) -> StreamingQuery:
     """Append finished rows to the Parquet table at ``path``."""
     w = stream.writeStream.format("parquet").outputMode("append").option("path", path)
-    w = w.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    w = w.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return _finish(w.start())
+    return _start(w, available_now, interval)
 
 
-def run_changelog(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def run_changelog(
+    stream: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
     """Write the keys each micro-batch updated, tagged and partitioned by batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
                     partition_by=["batch_id"], replace_partitions=True)
 
-    w = stream.writeStream.outputMode("update").foreachBatch(write)
-    return _finish(w.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    w = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(w, available_now, interval)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -55,8 +65,9 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
 
 
 def run_foreach_batch(
-    stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str
+    stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
+    available_now: bool = True, interval: str = "1 minute",
 ) -> StreamingQuery:
     """Hand every micro-batch to ``writer`` (which must be idempotent per batch id)."""
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-    return _finish(w.trigger(availableNow=True).start())
+    return _start(w, available_now, interval)
