@@ -86,3 +86,20 @@ def test_running_counts_changelog_keeps_latest(spark):
     got = {(r.service, r.region): (r.requests, r.server_errors, r.client_errors)
            for r in sinks.latest_per_key(spark, out, ["service", "region"]).collect()}
     assert got == {("a", "r1"): (3, 1, 0), (None, "r1"): (2, 0, 2)}
+
+
+def test_long_running_trigger(spark):
+    src = workspace.new_folder(spark, "test-live-src")
+    out = workspace.new_folder(spark, "test-live-out")
+    ckpt = workspace.new_folder(spark, "test-live-ckpt")
+    _deliver(spark, src, [_row(0.2, 0.25), _row(0.8, 0.9, 503)])
+    _deliver(spark, src, [_row(14.0, 14.1)])
+    stream = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    query = sinks.run_append(rs.error_timeline_stream(stream), out, ckpt, available_now=False, interval="1 second")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _minutes(spark.read.parquet(out)) == [(0, 2, 1)]
