@@ -291,3 +291,5 @@ GROUP BY user_id
 ORDER BY requests DESC, user_id NULLS LAST
 LIMIT 1000
 """
+
+TOP_USERS_25_SQL = TOP_USERS_SQL.replace("LIMIT 1000", "LIMIT 25")

@@ -415,3 +415,9 @@ def endpoint_latency_hourly_exact(spark: SparkSession, tables_dir: str) -> DataF
 def error_budget_burn_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error-budget burn rate per service over six-hour windows sliding every hour."""
     return traffic.error_budget_burn_sliding(tables.request_events(spark, tables_dir))
+
+
+def top_users_25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 busiest users; a small cut that can fall inside a tie of request counts,
+    where the smaller user_id wins (null last)."""
+    return reports.top_users(_requests(spark, tables_dir), 25)

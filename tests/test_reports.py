@@ -39,6 +39,7 @@ def test_report_order(spark, sf01):
     """Row order is part of the report; the multiset checks above cannot see it."""
     assert_same_rows(q.endpoint_stats(spark, sf01), sf01, reports.ENDPOINT_STATS_SQL, ordered=True)
     assert_same_rows(q.top_users(spark, sf01), sf01, reports.TOP_USERS_SQL, ordered=True)
+    assert_same_rows(q.top_users_25(spark, sf01), sf01, reports.TOP_USERS_25_SQL, ordered=True)
 
 
 def _t(clock: str) -> dt.datetime:
