@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, language, main_text, personal_data, toxicity
+from loglens.llm import bpe, contamination, exact, language, main_text, personal_data, toxicity
 from loglens.llm.columns import fold
 from loglens.sources import read_table
 
@@ -58,3 +58,15 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     text = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return text.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of equal texts that each document belongs to, and whether it stays."""
+    return exact.exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items whose passages each document holds, and how many of its words they cover."""
+    found = contamination.benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    digest = F.sha2(F.array_join("item_ids", ",").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
