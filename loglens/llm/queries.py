@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, contamination, exact, language, main_text, personal_data, toxicity
+from loglens.llm import bpe, contamination, exact, language, main_text, near, personal_data, toxicity
 from loglens.llm.columns import fold
 from loglens.sources import read_table
 
@@ -70,3 +70,8 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = contamination.benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     digest = F.sha2(F.array_join("item_ids", ",").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near copies that each document belongs to, and whether it stays."""
+    return near.near_duplicates(read_table(spark, tables_dir, "documents"))
