@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, contamination, exact, language, main_text, near, personal_data, toxicity
+from loglens.llm import bpe, contamination, exact, language, main_text, near, personal_data, repeats, toxicity
 from loglens.llm.columns import fold
 from loglens.sources import read_table
 
@@ -75,3 +75,8 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near copies that each document belongs to, and whether it stays."""
     return near.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes that also occur elsewhere are removed."""
+    return repeats.without_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text")
