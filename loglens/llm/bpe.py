@@ -83,7 +83,7 @@ def encoded(vocabulary: Vocabulary, text: Column) -> Column:
         encoder = Encoder(vocabulary)
         for texts in batches:
             words = encoder.split(texts)
-            ids = [[int(i) for w in row for i in encoder.known[w][1].split()] for row in words]
+            ids = [np.fromstring(" ".join([encoder.known[w][1] for w in row]), np.int32, sep=" ") for row in words]
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(row) for row in words]})
 
     return encode(text)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, contamination, exact, language, main_text, near, personal_data, repeats, toxicity
+from loglens.llm import bpe, contamination, exact, language, main_text, near, ngrams, personal_data, repeats, toxicity
 from loglens.llm.columns import fold
 from loglens.sources import read_table
 
@@ -80,3 +80,12 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages of 200 bytes that also occur elsewhere are removed."""
     return repeats.without_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a backoff model of the documents outside the held-out seventh."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    model = ngrams.fit(docs.where(~held_out))
+    scored = ngrams.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
