@@ -12,7 +12,7 @@ def _col(c: Column | str) -> Column:
 
 def is_blank_line(line: Column | str = "line") -> Column:
     """True when a line is empty or holds only spaces, tabs and carriage returns."""
-    return _col(line).rlike(r"^[ \t\r]*$")
+    return _col(line).rlike(r"^[ \t\r]*\z")
 
 
 def route_path(endpoint: Column | str = "endpoint") -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, 'T' or one space, time, optional 1-6 fraction digits,
 # optional zone as Z, +hh:mm or -hh:mm. No zone means UTC.
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 _MICROS = 1_000_000
 

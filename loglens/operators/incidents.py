@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loglens.functions.numeric import pct_half_up
 from loglens.functions.stats import percentile_sketch
 from loglens.functions.times import epoch_bucket_index, hour_start
-from loglens.operators.joins import broadcast_if_small, join_on_keys
+from loglens.operators.joins import join_on_keys
 from loglens.operators.prefix import running_sums
 from loglens.operators.quantiles import exact_percentiles
 
@@ -82,13 +82,11 @@ def incident_windows(
 
 
 def _declared(incidents: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        incidents.select(
-            "incident_id",
-            F.col("service").alias("_i_service"),
-            F.col("started_at").alias("_i_start"),
-            F.col("ended_at").alias("_i_end"),
-        )
+    return incidents.select(
+        "incident_id",
+        F.col("service").alias("_i_service"),
+        F.col("started_at").alias("_i_start"),
+        F.col("ended_at").alias("_i_end"),
     )
 
 
@@ -105,8 +103,7 @@ def undeclared_error_spikes(detected: DataFrame, incidents: DataFrame) -> DataFr
 
 def incident_impact(events: DataFrame, incidents: DataFrame, before_seconds: int = 3600) -> DataFrame:
     """Per declared incident: traffic and 5xx rate of its service during the incident and
-    in the hour before. Each request row is matched against the broadcast incidents of
-    its service, so the request side is never shuffled before aggregation."""
+    in the hour before."""
     inc = _declared(incidents)
     ts = F.col("ts")
     cond = (
@@ -122,8 +119,7 @@ def incident_impact(events: DataFrame, incidents: DataFrame, before_seconds: int
         F.count(F.when(~during, 1)).alias("baseline_requests"),
         F.count(F.when(~during & err, 1)).alias("_b_errors"),
     )
-    # agg holds at most one row per declared incident, a size _declared has checked.
-    out = incidents.join(F.broadcast(agg), "incident_id", "left").select(
+    out = incidents.join(agg, "incident_id", "left").select(
         "incident_id",
         "service",
         "severity",
@@ -298,22 +294,22 @@ def latency_baseline_outliers(events: DataFrame, split_at: dt.datetime) -> DataF
     """Per endpoint, an exact p99 latency baseline from rows before ``split_at``, and per
     (endpoint, UTC hour) of later rows the requests above it.
 
-    The baseline table has one row per endpoint and is broadcast when its size allows,
-    so the scored rows are not shuffled by endpoint; a hot endpoint costs no skew.
+    Later rows are counted per (endpoint, hour, latency) before they meet the baselines, so
+    a busy endpoint brings no more rows to the join than it has distinct latencies.
     """
     rows = _valid(events)
     cut = F.lit(split_at)
     baseline = exact_percentiles(rows.where(F.col("ts") < cut), ["endpoint"], "latency_ms", [0.99],
                                  ["baseline_p99_ms"])
-    scored = rows.where(F.col("ts") >= cut).select("endpoint", "ts", "latency_ms")
-    joined = join_on_keys(scored, broadcast_if_small(baseline, materialize=True), ["endpoint"], "left")
+    later = rows.where(F.col("ts") >= cut).groupBy("endpoint", hour_start("ts").alias("hour_start"), "latency_ms")
+    joined = join_on_keys(later.agg(F.count(F.lit(1)).alias("_n")), baseline, ["endpoint"], "left")
     above = F.col("latency_ms").isNotNull() & F.col("baseline_p99_ms").isNotNull() & (
         F.col("latency_ms") > F.col("baseline_p99_ms")
     )
-    return joined.groupBy("endpoint", hour_start("ts").alias("hour_start")).agg(
+    return joined.groupBy("endpoint", "hour_start").agg(
         F.first("baseline_p99_ms").alias("baseline_p99_ms"),
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(above, 1)).alias("over_baseline"),
+        F.sum("_n").alias("requests"),
+        F.sum(F.when(above, F.col("_n")).otherwise(0)).alias("over_baseline"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Join helpers: null-safe key joins and size-checked broadcasts."""
+"""Join helpers: null-safe key joins."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.workspace import shared_root
-
-# Largest side, in rows, that is ever shipped whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys where two nulls also match (a null key is a group of its own)."""
@@ -21,20 +16,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``limit`` rows.
-
-    The check counts at most limit + 1 rows, so it stays cheap on a large side, which is
-    then joined by a shuffle instead. A side that is itself the result of a job
-    (``materialize``) is first written once as a reliable checkpoint in the shared
-    checkpoint folder, so the check and the join read the same rows without computing
-    them twice.
-    """
-    if materialize:
-        shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
-        df = df.checkpoint(eager=True)
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

@@ -6,32 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import is_blank_line
-from loglens.workspace import shared_root
 from loglens.schema import FIELD_NAMES
 
-# Candidate keys below this many are broadcast to pre-filter lines before the text shuffle.
-DUPLICATE_KEYS_BROADCAST_LIMIT = 1_000_000
 
-
-def duplicate_line_report(lines: DataFrame, broadcast_limit: int = DUPLICATE_KEYS_BROADCAST_LIMIT) -> DataFrame:
+def duplicate_line_report(lines: DataFrame) -> DataFrame:
     """Every non-blank line text held by two or more rows: copies, distinct shards, and the
     smallest shard name (byte order).
 
     Grouping by the full text would shuffle every line. Instead a first pass counts
     (64-bit hash, length) keys, which moves a few bytes per distinct line; only lines
-    whose key occurs twice or more are then grouped by their exact text. When the
-    candidate keys are few enough they are broadcast, so unique lines never cross the
-    network; otherwise all lines are grouped by text directly. Exact text equality
-    decides in both cases, so a hash collision cannot merge different lines.
+    whose key occurs twice or more are then grouped by their exact text, so a hash
+    collision cannot merge different lines.
     """
-    shared_root(lines.sparkSession)  # makes sure a checkpoint folder is set
     text = lines.where(~is_blank_line("line")).select("shard", "line")
     keyed = text.withColumns({"_h": F.xxhash64("line"), "_len": F.length("line")})
     repeated = keyed.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    # Written once as a checkpoint, so the size check and the join share one computation.
-    repeated = repeated.select("_h", "_len").checkpoint(eager=True)
-    if repeated.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        keyed = keyed.join(F.broadcast(repeated), ["_h", "_len"], "left_semi")
+    keyed = keyed.join(repeated.select("_h", "_len"), ["_h", "_len"], "left_semi")
     return (
         keyed.groupBy("line")
         .agg(

@@ -18,7 +18,7 @@ from loglens.functions.flags import with_status_flags
 from loglens.functions.numeric import half_up_ratio, pct_half_up
 from loglens.functions.text import route_path
 from loglens.functions.times import epoch_bucket_index, hour_start, seconds_between, utc_date
-from loglens.operators.joins import broadcast_if_small, join_on_keys
+from loglens.operators.joins import join_on_keys
 from loglens.operators.quantiles import exact_percentiles
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -212,18 +212,17 @@ def _request_paths(events: DataFrame) -> DataFrame:
 def route_traffic(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requests, 5xx and last event time per catalogued route; routes without traffic get 0, 0, null.
 
-    Rows are filtered to catalogued paths by a broadcast semi-join before the
+    Rows are filtered to catalogued paths by a semi-join before the
     aggregation, so the shuffle carries at most one partial row per route per task.
     """
-    known = broadcast_if_small(catalog.select(F.col("endpoint").alias("path")).distinct())
+    known = catalog.select(F.col("endpoint").alias("path")).distinct()
     per_path = (
         _request_paths(events)
         .join(known, "path", "left_semi")
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("requests"), _errors().alias("errors"), F.max("ts").alias("last_seen"))
     )
-    # per_path holds at most one row per catalogued path, a size the semi-join bounds.
-    return catalog.join(F.broadcast(per_path), catalog["endpoint"] == per_path["path"], "left").select(
+    return catalog.join(per_path, catalog["endpoint"] == per_path["path"], "left").select(
         "route_id",
         catalog["endpoint"],
         "service",
@@ -236,7 +235,7 @@ def route_traffic(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def unknown_route_traffic(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requests, 404s and distinct users per path that no catalogued route (retired ones
     included) matches, such as scanners probing for files."""
-    known = broadcast_if_small(catalog.select(F.col("endpoint").alias("path")).distinct())
+    known = catalog.select(F.col("endpoint").alias("path")).distinct()
     return (
         _request_paths(events)
         .join(known, "path", "left_anti")

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import ingest
-from loglens.operators.joins import broadcast_if_small
 from loglens.schema import ACCEPTED_COLUMNS
 from loglens.sinks.parquet import read_table_or_none, write_table
 
@@ -39,7 +38,7 @@ def ingest_new_shards(spark: SparkSession, lines: DataFrame, state_dir: str) ->
     else:
         last = processed.agg(F.max("batch")).first()[0]
         batch = 0 if last is None else int(last) + 1
-        done = broadcast_if_small(processed.select("shard").distinct())
+        done = processed.select("shard").distinct()
         new_lines = lines.join(done, "shard", "left_anti")
 
     classified = ingest.classify(new_lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -63,6 +62,9 @@ def ingest_new_shards(spark: SparkSession, lines: DataFrame, state_dir: str) ->
 def committed_rows(spark: SparkSession, state_dir: str, table: str = "accepted") -> DataFrame:
     """Rows of ``table`` from committed runs only (a partial batch of a stopped run is left out)."""
     paths = _paths(state_dir)
-    rows = spark.read.parquet(paths[table])
+    # A run that accepted (or rejected) no line leaves no file to read the columns from.
+    none = ingest.classify(spark.createDataFrame([], "shard string, line_no long, landed_at timestamp, line string"))
+    shape = ingest.accepted_records(none).select(*ACCEPTED_COLUMNS) if table == "accepted" else ingest.quarantined_records(none)
+    rows = spark.read.schema(shape.withColumn("batch", F.lit(0)).schema).parquet(paths[table])
     committed = spark.read.parquet(paths["processed"]).select("batch").distinct()
-    return rows.join(broadcast_if_small(committed), "batch", "left_semi").drop("batch")
+    return rows.join(committed, "batch", "left_semi").drop("batch")

@@ -292,9 +292,9 @@ def write_sharded_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_latency_sketch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily per-endpoint latency sketches stored, then merged into multi-day percentiles."""
     out = workspace.new_folder(spark, "latency-sketches")
-    write_table(sketches.daily_latency_sketches(tables.request_events(spark, tables_dir)), out,
-                partition_by=["day"])
-    return sketches.merge_latency_sketches(spark.read.parquet(out))
+    daily = sketches.daily_latency_sketches(tables.request_events(spark, tables_dir))
+    write_table(daily, out, partition_by=["day"])
+    return sketches.merge_latency_sketches(spark.read.schema(daily.schema).parquet(out))
 
 
 def publish_hourly_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,9 +326,12 @@ def incremental_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = workspace.new_folder(spark, "incremental-ingest")
     lines = tables.access_lines(spark, tables_dir)
     landed = F.unix_micros("landed_at")
-    cuts = lines.agg(F.percentile_approx(landed, [1 / 3, 2 / 3], 1000)).first()[0] or []
+    # A shard has landed when its last line has; until then none of it is taken.
+    shards = lines.groupBy("shard").agg(F.max(landed).alias("landed"))
+    cuts = shards.agg(F.percentile_approx("landed", [1 / 3, 2 / 3], 1000)).first()[0] or []
     for cut in list(cuts) + list(cuts[-1:]):
-        incremental.ingest_new_shards(spark, lines.where(landed <= F.lit(cut)), state)
+        complete = shards.where(F.col("landed") <= cut).select("shard")
+        incremental.ingest_new_shards(spark, lines.join(complete, "shard", "left_semi"), state)
     incremental.ingest_new_shards(spark, lines, state)
     return incremental.committed_rows(spark, state, "accepted")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.times import parse_iso_instant
-from loglens.operators.joins import broadcast_if_small
 from loglens.schema import REQUEST_SCHEMA
 
 
@@ -44,9 +43,9 @@ def number_lines(rows: DataFrame, offsets: DataFrame) -> DataFrame:
 
     A task reads its file splits in order, so a line's number is its offset within its
     split plus the lines of the file's earlier splits; no line text is moved. The offsets
-    table is broadcast when its size allows and joined by a shuffle otherwise.
+    table has one row per split, so Spark sends it to the rows.
     """
-    joined = rows.join(broadcast_if_small(offsets), ["shard", "_block"])
+    joined = rows.join(offsets, ["shard", "_block"])
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
     return joined.withColumn("line_no", line_no).drop("_block", "_pos", "_first", "_before")
 

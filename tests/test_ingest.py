@@ -205,3 +205,26 @@ def test_shard_landing_delay_matches_brute_force(spark, request, folder):
         assert (r.physical_lines, r.rows_parsed) == (w["lines"], w["ok"])
         last = max(w["events"])
         assert r.landing_delay_s == pytest.approx((w["landed"] - last).total_seconds(), abs=1e-6)
+
+
+def test_line_terminators_are_neither_blank_nor_part_of_a_time(spark):
+    from loglens.functions.text import is_blank_line
+    from loglens.functions.times import parse_iso_instant
+
+    rows = spark.createDataFrame([(" ",), ("\u0085",), (" \t\r",), ("2026-06-01T00:00:00Z\n",)], "line string")
+    found = rows.select(is_blank_line("line").alias("blank"), parse_iso_instant("line").alias("at")).collect()
+    assert [row.blank for row in found] == [False, False, True, False]
+    assert found[3]["at"] is None
+
+
+def test_shards_are_ingested_whole_and_no_accepted_line_gives_an_empty_table(spark, tmp_path):
+    import datetime as dt
+
+    from loglens import queries
+
+    # Made-up lines: one shard whose lines carry different landing times, then only broken lines.
+    good = '{"ts": "2026-06-01T00:00:00Z", "status": 200}'
+    for name, line, accepted in (("mixed", good, 30), ("broken", "{", 0)):
+        rows = [(f"s{i % 3}", i, dt.datetime(2026, 6, 1, i % 10), line) for i in range(30)]
+        spark.createDataFrame(rows, "shard string, line_no long, landed_at timestamp, line string").write.parquet(f"{tmp_path}/{name}/access_lines.parquet")
+        assert queries.incremental_line_ingest(spark, f"{tmp_path}/{name}").count() == accepted

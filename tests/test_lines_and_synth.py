@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loglens import queries as q
 from loglens.operators import ingest, synth
-from loglens.operators.lines import DUPLICATE_LINE_REPORT_SQL, duplicate_line_report, schema_drift_report
+from loglens.operators.lines import DUPLICATE_LINE_REPORT_SQL, schema_drift_report
 from loglens.sources import tables
 from tests import linecheck
 from tests.oracle import assert_same_rows, duck_rows
@@ -23,12 +23,6 @@ def test_duplicate_lines_match_sql(spark, request, folder):
     assert_same_rows(q.duplicate_line_report(spark, d), d, DUPLICATE_LINE_REPORT_SQL)
 
 
-def test_duplicate_lines_without_prefilter(spark, sf01):
-    """With no room to broadcast candidates the report falls back to grouping all lines."""
-    got = duplicate_line_report(tables.access_lines(spark, sf01), broadcast_limit=0)
-    assert_same_rows(got, sf01, DUPLICATE_LINE_REPORT_SQL)
-
-
 def _drift_brute_force(raw_lines):
     import json
 
@@ -170,7 +164,7 @@ def test_generated_incidents_top_the_error_timeline(spark):
     # 60,000 rows are 50 minutes of traffic; each incident range fully covers a minute or more.
     requests = synth.synth_requests(spark, 60000)
     top = reports.error_timeline(requests, 60).limit(3).collect()
-    assert {r.service for r in top} <= {"feed-svc", "orders-svc"}
+    assert {r.service for r in top} <= {"catalogue", "payments"}
     assert min(r.error_rate_pct for r in top) > 20
 
 

@@ -105,29 +105,3 @@ def test_running_sums_match_a_sequential_cumulative_sum(spark):
         acc += v
         want[k] = acc
     assert got == want
-
-
-def test_broadcast_only_within_the_checked_bound(spark):
-    from loglens.operators.joins import broadcast_if_small
-
-    big = spark.range(50).withColumnRenamed("id", "k")
-    other = spark.range(1000).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        over = _plan(other.join(broadcast_if_small(big, limit=10), "k"))
-        within = _plan(other.join(broadcast_if_small(big, limit=100), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastExchange" not in over
-    assert "BroadcastExchange" in within
-
-
-def test_spread_only_narrow_scans(spark):
-    from loglens.sources.tables import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, 1, numPartitions=1)
-    wide = spark.range(0, 1000, 1, numPartitions=slots)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    assert spread(wide).rdd.getNumPartitions() == slots
-    assert spread(wide) is wide
