@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from loglens import queries as q
 from loglens.operators import ingest, synth
 from loglens.operators.lines import DUPLICATE_LINE_REPORT_SQL, schema_drift_report
-from loglens.sources import tables
 from tests import linecheck
 from tests.oracle import assert_same_rows, duck_rows
 from tests.test_ingest import _lines

@@ -48,9 +48,10 @@ def test_catalog_filters_rows_by_broadcast_before_aggregating(spark, sf01):
 
 
 def test_declared_incidents_join_by_broadcast(spark, sf01):
+    # The requests meet the incidents where they are read; only the counts by incident are joined after a shuffle.
     plan = _plan(q.incident_impact(spark, sf01))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin [service" in plan
+    assert "SortMergeJoin [service" not in plan
 
 
 def test_one_json_parse_per_line(spark, sf01):
