@@ -32,3 +32,10 @@ def half_up_ratio(num: Column | str, den: Column | str, decimals: int, factor: i
 def pct_half_up(num: Column | str, den: Column | str, decimals: int) -> Column:
     """100 * num / den rounded half up to ``decimals`` places."""
     return half_up_ratio(num, den, decimals, factor=100)
+
+
+def order_bucket(value: Column | str) -> Column:
+    """A bucket number that never falls as the value rises: about a thousandth of the value
+    wide, and of width a thousandth around zero. NaN has a bucket of its own, the last."""
+    x = (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.rint(F.signum(x) * F.log1p(F.abs(x)) * F.lit(1024.0))

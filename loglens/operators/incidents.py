@@ -18,8 +18,9 @@ from loglens.functions.numeric import pct_half_up
 from loglens.functions.stats import percentile_sketch
 from loglens.functions.times import epoch_bucket_index, hour_start
 from loglens.operators.joins import join_on_keys
-from loglens.operators.prefix import running_sums
+from loglens.operators.prefix import running_sums_from_top
 from loglens.operators.quantiles import exact_percentiles
+from loglens.workspace import shared_root
 
 _US = 1_000_000
 
@@ -174,15 +175,15 @@ def tune_error_rate_threshold(events: DataFrame, incidents: DataFrame, seconds:
     """The 5xx-rate threshold among observed rates that best separates declared-incident
     windows from the rest by F1 (ties to the smallest threshold), with its precision and
     recall. Windows are first reduced to one row per distinct rate; running TP and FP
-    counts over the rates in descending order are taken over range partitions of those
-    rows, so no step holds them all in one task."""
+    counts over the rates in descending order are taken bucket by bucket of rates, so no
+    step holds all of these rows in one task."""
     lab = labeled_windows(events, incidents, seconds)
-    totals = lab.agg(F.count(F.lit(1)).alias("windows"), F.sum("label").cast("long").alias("positives"))
+    totals = lab.agg(F.count(F.lit(1)).alias("windows"), F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("positives"))
     by_rate = lab.groupBy("rate").agg(
         F.sum("label").cast("long").alias("_pos"), (F.count(F.lit(1)) - F.sum("label")).cast("long").alias("_neg")
     )
     # Windows at or above each threshold, counted over rates in descending order.
-    cum = running_sums(by_rate, [F.col("rate").desc()], ["_pos", "_neg"]).select(
+    cum = running_sums_from_top(by_rate, "rate", ["_pos", "_neg"]).select(
         "rate", F.col("_pos_running").alias("tp"), F.col("_neg_running").alias("fp")
     )
     # totals is one row: every threshold row takes P from it.
@@ -206,10 +207,15 @@ def tune_error_rate_threshold(events: DataFrame, incidents: DataFrame, seconds:
     )
 
 
-def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60) -> DataFrame:
-    """Per (service, minute): traffic, 5xx and 4xx rates, latency level, the same rates over
-    the surrounding minutes of the service, and the label 'a declared incident of the
-    service overlaps this minute'.
+def minute_features(
+    events: DataFrame, incidents: DataFrame, train_before: dt.datetime | None = None, seconds: int = 60
+) -> DataFrame:
+    """Per (service, minute): traffic, 5xx and 4xx rates, latency level, the 5xx rate over the
+    minutes up to this one, whether the minute is before ``train_before`` (``in_training``),
+    and the label 'a declared incident of the service overlaps this minute'.
+
+    Features are known by the end of their minute: none looks ahead, and a service's
+    typical latency is that of its training minutes.
 
     Context rates come from windows over each service's minute rows (a few thousand rows
     per service and day), never over request rows.
@@ -225,23 +231,25 @@ def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60)
     wins = wins.withColumn("p95_ms", F.coalesce(F.when(F.col("_p95") < F.lit(float("inf")), F.col("_p95")), F.lit(0.0)))
     series = Window.partitionBy("service").orderBy("_b")
 
-    def rate_over(lo: int, hi: int) -> Column:
-        frame = series.rangeBetween(lo, hi)
+    def rate_over(minutes: int) -> Column:
+        frame = series.rangeBetween(1 - minutes, 0)
         return F.sum("_errors").over(frame) / F.sum("requests").over(frame)
 
-    typical_p95 = F.percentile_approx("p95_ms", 0.5, 1000).over(Window.partitionBy("service"))
+    start = _bucket_time(F.col("_b"), seconds)
+    end = _bucket_time(F.col("_b") + 1, seconds)
+    in_training = F.lit(True) if train_before is None else start < F.lit(train_before)
+    typical_p95 = F.percentile_approx(F.when(in_training, F.col("p95_ms")), 0.5, 1000).over(Window.partitionBy("service"))
     feats = wins.select(
         "service", "_b", "requests",
         (F.col("_errors") / F.col("requests")).alias("error_rate"),
         (F.col("_client") / F.col("requests")).alias("client_error_rate"),
         "p95_ms",
-        rate_over(-4, 0).alias("error_rate_5m"),
-        rate_over(-14, 0).alias("error_rate_15m"),
-        rate_over(-7, 7).alias("error_rate_centered_15m"),
+        rate_over(5).alias("error_rate_5m"),
+        rate_over(15).alias("error_rate_15m"),
+        rate_over(60).alias("error_rate_60m"),
         F.coalesce(F.when(typical_p95 > 0, F.col("p95_ms") / typical_p95), F.lit(1.0)).alias("p95_vs_typical"),
+        in_training.alias("in_training"),
     )
-    start = _bucket_time(F.col("_b"), seconds)
-    end = _bucket_time(F.col("_b") + 1, seconds)
     cond = (F.col("service") == F.col("_i_service")) & _overlaps(start, end)
     keys = [c for c in feats.columns]
     labeled = (
@@ -253,7 +261,7 @@ def minute_features(events: DataFrame, incidents: DataFrame, seconds: int = 60)
 
 
 FEATURES = ["log_requests", "error_rate", "client_error_rate", "log_p95", "error_rate_5m",
-            "error_rate_15m", "error_rate_centered_15m", "p95_vs_typical"]
+            "error_rate_15m", "error_rate_60m", "p95_vs_typical"]
 
 
 def incident_minute_classifier(
@@ -264,30 +272,32 @@ def incident_minute_classifier(
 
     Minutes before ``train_before`` (all minutes when None) train the model; every
     minute is scored, with ``in_training`` telling the two apart so held-out quality can
-    be read from the output. Training runs as distributed MLlib jobs over minute rows.
+    be read from the output. Training runs as distributed MLlib jobs over minute rows,
+    which are computed once and kept in the shared checkpoint folder. Without training
+    minutes there is no model, and all scores are null.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = minute_features(events, incidents).withColumns({
+    feats = minute_features(events, incidents, train_before).withColumns({
         "log_requests": F.log1p(F.col("requests").cast("double")),
         "log_p95": F.log1p(F.greatest(F.col("p95_ms"), F.lit(0.0))),
     })
-    in_training = F.lit(True) if train_before is None else F.col("window_start") < F.lit(train_before)
-    feats = feats.withColumn("in_training", in_training)
+    shared_root(events.sparkSession)
+    feats = feats.checkpoint()
+    output = ["window_start", "service", "requests", "error_rate", "client_error_rate", "p95_ms",
+              "error_rate_15m", F.col("label").cast("int").alias("label"), "in_training"]
+    training = feats.where("in_training")
+    if training.isEmpty():
+        return feats.select(*output, F.lit(None).cast("double").alias("incident_score"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_x", labelCol="label", maxIter=100, regParam=0.001),
-    ]).fit(feats.where(F.col("in_training")))
-    scored = model.transform(feats)
-    return scored.select(
-        "window_start", "service", "requests", "error_rate", "client_error_rate", "p95_ms",
-        "error_rate_15m", F.col("label").cast("int").alias("label"), "in_training",
-        F.element_at(vector_to_array("probability"), 2).alias("incident_score"),
-    )
+    ]).fit(training)
+    return model.transform(feats).select(*output, F.element_at(vector_to_array("probability"), 2).alias("incident_score"))
 
 
 def latency_baseline_outliers(events: DataFrame, split_at: dt.datetime) -> DataFrame:

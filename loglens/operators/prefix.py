@@ -1,36 +1,30 @@
 """Running totals over a global order, computed without a single-task window.
 
 A window with an ORDER BY but no PARTITION BY sends every row to one task. Instead the
-rows are range-partitioned on the order, each partition takes running totals of its own
-rows, and a small table of per-partition totals (one row per partition) is
-prefix-summed to give each partition its starting offset. Both read the same range
-exchange (Spark reuses it within the query), so their partition ids agree.
+rows are cut into narrow buckets of the ordering value, each bucket takes running totals
+of its own rows, and the small table of bucket totals is prefix-summed to give each
+bucket its starting offset. A row's bucket depends on its value alone, so both steps
+agree however Spark plans, repeats or reuses them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.numeric import order_bucket
 
-def running_sums(df: DataFrame, order: Sequence[Column], values: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """``df`` with ``<value>_running``: the sum of ``value`` over all rows up to and
-    including this one in ``order`` (ties in order share no running value unless the
-    order columns break them; give a total order for a deterministic result)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    in_part = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", *[F.sum(v).over(in_part).alias(f"_local_{v}") for v in values])
-    totals = ranged.groupBy("_pid").agg(*[F.sum(v).alias(f"_part_{v}") for v in values])
-    # One row per partition: prefix sums over partitions run on a table of n rows.
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid", *[F.coalesce(F.sum(f"_part_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values]
-    )
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_off_{v}") + F.col(f"_local_{v}")).alias(f"{v}_running") for v in values],
-    )
+
+def running_sums_from_top(df: DataFrame, order: str, values: Sequence[str]) -> DataFrame:
+    """``df`` with ``<value>_running``: the sum of ``value`` over this row and all rows with
+    a larger number in column ``order``. Numbers in ``order`` must be distinct, not null."""
+    rows = df.withColumn("_b", order_bucket(order))
+    within = Window.partitionBy("_b").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per bucket: some ten thousand at most for numbers up to a million.
+    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_b").agg(*[F.sum(v).alias(f"_all_{v}") for v in values])
+    offsets = totals.select("_b", *[F.coalesce(F.sum(f"_all_{v}").over(above), F.lit(0)).alias(f"_above_{v}") for v in values])
+    running = [(F.col(f"_above_{v}") + F.sum(v).over(within)).alias(f"{v}_running") for v in values]
+    return rows.join(offsets, "_b").select(*df.columns, *running)

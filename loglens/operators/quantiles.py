@@ -5,27 +5,27 @@ in one task, and a window over a group's values puts the whole group in one task
 neither survives a group holding a large share of the rows. Here no step holds a whole
 group:
 
-1. values are counted per (group, value), a shuffle keyed by the value as well, so
-   repeated values collapse map-side and a hot group spreads over many tasks;
-2. the counted rows are range-partitioned on (group, value): a hot group spans several
-   partitions, each holding a contiguous stretch of its values;
-3. within each partition a running count per group gives every value its rank inside
-   the partition;
-4. a small table of per-(partition, group) totals (about one row per partition, plus
-   one per group) is prefix-summed to give each partition's rank offset per group;
-5. one more aggregation picks, per group, the two values around each target rank.
+1. values are counted per (group, value), so repeated values collapse before they are
+   shuffled and a hot group spreads over many tasks;
+2. those counts are summed per narrow bucket of values, and running totals over a
+   group's buckets name the few that hold a wanted rank;
+3. only the values in these buckets are ranked, and the two around each rank are picked.
 
-Steps 3 and 4 read the same range exchange (Spark reuses it within the query), so their
-partition ids agree.
+A value's bucket depends on the value alone, so the steps agree however Spark plans,
+repeats or reuses them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.numeric import order_bucket
+
 
 def _pname(p: float) -> str:
     return f"p{str(p).replace('.', '_')}"
@@ -44,36 +44,32 @@ def exact_percentiles(
     names = list(names or [_pname(p) for p in percentiles])
     keys = list(keys)
     # One struct key per group: structs compare null fields as equal, so a null key is a
-    # group of its own and every join below is a plain equi-join.
+    # group of its own and the join below is a plain equi-join.
     g = F.struct(*[F.col(k) for k in keys]).alias("_g")
-    counted = df.where(F.col(value).isNotNull()).groupBy(g, F.col(value)).agg(F.count(F.lit(1)).alias("_c"))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counted.repartitionByRange(parts, F.col("_g").asc(), F.col(value).asc()).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    counted = df.where(F.col(value).isNotNull()).groupBy(g, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counted = counted.withColumn("_b", order_bucket("_v"))
 
-    in_part = Window.partitionBy("_pid", "_g").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local_hi", F.sum("_c").over(in_part))
+    # 0-based ranks: a row or bucket holds those from _first up to, but not including, _first + _c.
+    def holds(rank: Column) -> Column:
+        return (F.col("_first") <= rank) & (rank < F.col("_first") + F.col("_c"))
 
-    # At most one row per partition per group it touches: a range partition splits at
-    # most one group at each boundary, so this has about groups + partitions rows.
-    totals = ranged.groupBy("_pid", "_g").agg(F.sum("_c").alias("_part_n"))
-    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid", "_g",
-        F.coalesce(F.sum("_part_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_part_n").over(Window.partitionBy("_g")).alias("_n"),
+    lower = [F.floor((F.col("_n") - 1) * F.lit(p)) for p in percentiles]
+    group = Window.partitionBy("_g")
+    buckets = counted.groupBy("_g", "_b").agg(F.sum("_c").alias("_c")).select(
+        "_g", "_b", "_c",
+        F.sum("_c").over(group).alias("_n"),
+        (F.sum("_c").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")).alias("_first"),
+    )
+    wanted = buckets.where(reduce(or_, [holds(r) | holds(r + 1) for r in lower]))
+    in_bucket = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.join(wanted.select("_g", "_b", "_n", F.col("_first").alias("_before")), ["_g", "_b"]).withColumn(
+        "_first", F.col("_before") + F.sum("_c").over(in_bucket) - F.col("_c")
     )
-    ranked = local.join(offsets, ["_pid", "_g"])
-    hi = F.col("_offset") + F.col("_local_hi")  # 0-based rank just past this value's copies
-    first_rank = hi - F.col("_c")
 
     aggs = [F.max("_n").alias("_n")]
-    for name, p in zip(names, percentiles):
-        lo = F.floor((F.col("_n") - 1) * F.lit(p))
-        for tag, rank in (("lo", lo), ("hi", lo + 1)):
-            holds = (first_rank <= rank) & (rank < hi)
-            aggs.append(F.max(F.when(holds, F.col(value))).alias(f"_{tag}_{name}"))
+    for name, rank in zip(names, lower):
+        aggs.append(F.max(F.when(holds(rank), F.col("_v"))).alias(f"_lo_{name}"))
+        aggs.append(F.max(F.when(holds(rank + 1), F.col("_v"))).alias(f"_hi_{name}"))
     picked = ranked.groupBy("_g").agg(*aggs)
     outs = []
     for name, p in zip(names, percentiles):

@@ -94,13 +94,13 @@ def test_running_sums_match_a_sequential_cumulative_sum(spark):
 
     from pyspark.sql import functions as F
 
-    from loglens.operators.prefix import running_sums
+    from loglens.operators.prefix import running_sums_from_top
 
     rnd = random.Random(3)
     # Made-up (key, amount) pairs with distinct keys, spread over several partitions.
     rows = [(i * 7 % 1009, rnd.randint(0, 50)) for i in range(1009)]
     df = spark.createDataFrame(rows, "k int, v long").repartition(5)
-    got = {r.k: r.v_running for r in running_sums(df, [F.col("k").desc()], ["v"], partitions=6).collect()}
+    got = {r.k: r.v_running for r in running_sums_from_top(df, "k", ["v"]).collect()}
     acc, want = 0, {}
     for k, v in sorted(rows, key=lambda kv: -kv[0]):
         acc += v

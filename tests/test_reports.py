@@ -128,3 +128,14 @@ def test_exact_percentiles_of_a_hot_group_spread_over_partitions(spark):
     counted = df.groupBy("k", "v").count().repartitionByRange(8, "k", "v")
     spread = counted.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
     assert spread > 1
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_percentiles_do_not_depend_on_exchange_reuse(spark, sf1, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        columns = ["endpoint", "method", "p50_ms", "p95_ms", "p99_ms"]
+        want = f"SELECT {', '.join(columns)} FROM ({reports.ENDPOINT_STATS_EXACT_SQL})"
+        assert_same_rows(q.endpoint_stats_exact(spark, sf1).select(columns), sf1, want)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

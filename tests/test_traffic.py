@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
 from loglens import queries as q
 from loglens.operators import incidents, traffic
+from loglens.sources import tables
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
@@ -133,6 +135,13 @@ def test_incident_classifier_separates_held_out_minutes(spark, sf1):
     assert auc > 0.7, auc
 
 
+def test_incident_classifier_without_training_minutes_gives_no_scores(spark, sf001):
+    events, declared = tables.request_events(spark, sf001), tables.incidents(spark, sf001)
+    scored = incidents.incident_minute_classifier(events, declared, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))
+    assert scored.count() > 0
+    assert scored.where("incident_score IS NOT NULL OR in_training").isEmpty()
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
 @pytest.mark.parametrize("query,sql", [(q.error_budget_burn, traffic.ERROR_BUDGET_BURN_SQL),
                                        (q.region_latency_skew, traffic.REGION_LATENCY_SKEW_SQL),
