@@ -39,6 +39,7 @@ from loglens.schema import (
     MISSING_TS,
     PARSE_SCHEMA,
     REJECT_REASONS,
+    TEXT_FIELDS,
 )
 
 # Strict JSON: no single quotes, comments, unquoted names or leading zeros.
@@ -67,6 +68,13 @@ def _special_latency_is_invalid(line: Column, latency: Column) -> Column:
     )
 
 
+def _holds_bare_special(line: Column) -> Column:
+    """Whether the object holds a bare NaN or Infinity token anywhere, which isn't JSON. Only
+    lines with such a word are looked at; listing an object's keys fails on the token."""
+    named = line.contains("NaN") | line.contains("Infinity") | line.contains("INF")
+    return F.when(named, F.json_object_keys(line).isNull()).otherwise(F.lit(False))
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Append the parsed record as struct column ``_rec``.
 
@@ -86,6 +94,7 @@ def reason_column(line_col: str = "line") -> Column:
         ~starts_with_object
         | rec[CORRUPT_COLUMN].isNotNull()
         | _special_latency_is_invalid(line, rec["latency_ms"])
+        | _holds_bare_special(line)
     )
     return (
         F.when(is_blank_line(line), F.lit(BLANK))
@@ -114,6 +123,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return classify(lines).select("shard", "line_no", "reason")
 
 
+def record_field(name: str, line_col: str = "line") -> Column:
+    """A field of a parsed line. A JSON number in a text field gives the number as written:
+    the parser turns 2.50 into 2.5 and 1e3 into 1000.0, so such values are looked up."""
+    value = F.col(f"{_REC}.{name}")
+    if name not in TEXT_FIELDS:
+        return value
+    numbers = F.regexp_extract_all(line_col, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    # A nested object can hold the same key; the number that was parsed is the one with its value.
+    written = F.get(F.filter(numbers, lambda n: n.try_cast("double") == value.try_cast("double")), F.lit(0))
+    return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"), F.coalesce(written, value)).otherwise(value)
+
+
 def scan_records(classified: DataFrame) -> DataFrame:
     """Tolerant scan of non-blank lines: the ten fields as read (ts as text) and ``corrupt``.
 
@@ -121,7 +142,7 @@ def scan_records(classified: DataFrame) -> DataFrame:
     is null and each field holds the object's value for its key.
     """
     bad = F.col("reason") == F.lit(MALFORMED)
-    fields = [F.when(~bad, F.col(f"{_REC}.{n}")).alias(n) for n in FIELD_NAMES]
+    fields = [F.when(~bad, record_field(n)).alias(n) for n in FIELD_NAMES]
     return classified.where(F.col("reason") != F.lit(BLANK)).select(
         "shard", "line_no", *fields, F.when(bad, F.col("line")).alias("corrupt")
     )
@@ -132,8 +153,7 @@ def accepted_records(classified: DataFrame) -> DataFrame:
 
     ts becomes the instant its text names; is_error and is_client_error flag 5xx and 4xx.
     """
-    rec = F.col(_REC)
-    fields = [(F.col(_TS) if n == "ts" else rec[n]).alias(n) for n in FIELD_NAMES]
+    fields = [(F.col(_TS) if n == "ts" else record_field(n)).alias(n) for n in FIELD_NAMES]
     return (
         classified.where(F.col("reason") == F.lit(ACCEPTED))
         .select("shard", "line_no", *fields)
@@ -153,7 +173,7 @@ def quarantined_records(classified: DataFrame) -> DataFrame:
 
 def event_time_texts(classified: DataFrame) -> DataFrame:
     """For every line whose ts text was read (not blank, not malformed), the text and its instant."""
-    ts_text = F.col(f"{_REC}.ts")
+    ts_text = record_field("ts")
     return classified.where(
         ~F.col("reason").isin(BLANK, MALFORMED) & ts_text.isNotNull()
     ).select("shard", "line_no", ts_text.alias("ts_text"), F.col(_TS).alias("ts"))

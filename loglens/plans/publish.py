@@ -22,7 +22,8 @@ table, so the line text is read once and never shuffled.
 Every output is replaced as a whole, so rerunning the job over the same input after a
 stop at any point leaves exactly what one uninterrupted run writes. A run records that
 it started; a later run that finds a start without a matching summary knows the
-previous run stopped part-way and says so in its summary.
+previous run stopped part-way and says so in its summary. Where the caller names the
+version of its input, a repeat of a completed run changes nothing.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def staged_lines(classified: DataFrame, keep_positions: bool = False) -> DataFra
     accepted = F.col("reason") == F.lit(ACCEPTED)
     cols = []
     for name, dtype in LOG_FIELDS:
-        value = F.col("_ts") if name == "ts" else F.col(f"_rec.{name}").cast(dtype)
+        value = F.col("_ts") if name == "ts" else ingest.record_field(name).cast(dtype)
         cols.append(F.when(accepted, value).alias(name))
     keys = ["shard", *POSITIONS] if keep_positions else ["shard", "line_no"]
     return classified.select(
@@ -94,6 +95,13 @@ def _previous_run_stopped(spark: SparkSession, out: str) -> bool:
     return not summary or summary[0].run_id not in started_ids
 
 
+def _published_settings(spark: SparkSession, out: str) -> dict[str, str | None] | None:
+    """Input version and settings of the completed run in ``out``, if there is one."""
+    if read_table_or_none(spark, f"{out}/run_summary", fmt="json") is None:
+        return None
+    return read_run_summary(spark, f"{out}/run_summary").first().settings
+
+
 def _timed_write(df: DataFrame, path: str) -> tuple[int, float]:
     t = time.time()
     write_table(df, path)
@@ -119,12 +127,17 @@ def publish_log_reports(
     window_seconds: int = 60,
     top_k: int = 1000,
     stop_after: str | None = None,
+    input_id: str | None = None,
 ) -> DataFrame | None:
     """Run the job over ``lines`` into ``output_dir``.
 
     Returns the summary read back as one row: the line accounting and the row count of
     each report table. ``stop_after`` names a step after which the job ends early, with
     no summary (and None returned), as an operator does when a run is cut short.
+
+    ``input_id`` names the version of the input, such as a date or a snapshot number. If
+    ``output_dir`` already holds a completed run for the same version and settings, its
+    summary is returned and no file changes.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
@@ -134,6 +147,9 @@ def publish_log_reports(
     out = output_dir.rstrip("/")
     run_id = uuid.uuid4().hex
     recovered = _previous_run_stopped(spark, out)
+    settings = {"input_id": input_id, "window_seconds": str(window_seconds), "top_k": str(top_k)}
+    if input_id is not None and stop_after is None and not recovered and _published_settings(spark, out) == settings:
+        return summary_row(spark, out)
 
     t0 = time.time()
     stage_seconds: dict[str, float] = {}
@@ -176,7 +192,7 @@ def publish_log_reports(
     write_run_summary(
         spark, f"{out}/run_summary", summary, read_seconds, time.time() - t0, stage_seconds,
         {k: v for k, v in table_rows.items() if k in REPORT_TABLES},
-        run_id=run_id, recovered_partial_run=recovered,
+        run_id=run_id, recovered_partial_run=recovered, settings=settings,
     )
     return summary_row(spark, out)
 

@@ -20,6 +20,7 @@ LOG_FIELDS: list[tuple[str, T.DataType]] = [
 
 LOG_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LOG_FIELDS])
 FIELD_NAMES = [n for n, _ in LOG_FIELDS]
+TEXT_FIELDS = [n for n, t in LOG_FIELDS if isinstance(t, T.StringType)]
 
 # Name of the parser's column that keeps the raw text of an unparseable line.
 CORRUPT_COLUMN = "_corrupt_record"

@@ -26,6 +26,7 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("table_rows", T.MapType(T.StringType(), T.LongType())),
         T.StructField("run_id", T.StringType()),
         T.StructField("recovered_partial_run", T.BooleanType()),
+        T.StructField("settings", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -40,6 +41,7 @@ def write_run_summary(
     table_rows: Mapping[str, int] | None = None,
     run_id: str | None = None,
     recovered_partial_run: bool = False,
+    settings: Mapping[str, str | None] | None = None,
 ) -> None:
     """Write one summary object to ``path`` (a folder holding one JSON file), replacing any
     earlier summary. rows_per_second is accepted rows over total seconds, truncated."""
@@ -57,6 +59,7 @@ def write_run_summary(
         "table_rows": {k: int(v) for k, v in (table_rows or {}).items()},
         "run_id": run_id,
         "recovered_partial_run": bool(recovered_partial_run),
+        "settings": dict(settings or {}),
     }
     spark.createDataFrame([row], SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
 

@@ -228,3 +228,20 @@ def test_shards_are_ingested_whole_and_no_accepted_line_gives_an_empty_table(spa
         rows = [(f"s{i % 3}", i, dt.datetime(2026, 6, 1, i % 10), line) for i in range(30)]
         spark.createDataFrame(rows, "shard string, line_no long, landed_at timestamp, line string").write.parquet(f"{tmp_path}/{name}/access_lines.parquet")
         assert queries.incremental_line_ingest(spark, f"{tmp_path}/{name}").count() == accepted
+
+
+def test_bare_special_tokens_are_not_json(spark):
+    # Made-up values of one more key in an otherwise good line.
+    values = {'"region":NaN': "malformed", '"latency_ms":NaN': "malformed", '"latency_ms":"NaN"': "accepted",
+              '"latency_ms":"Infinity"': "malformed", '"extra":[1,-Infinity]': "malformed", '"region":"NaN"': "accepted"}
+    lines = _lines(spark, [f'{{"ts":"2026-06-01T00:00:00Z","status":200,{v}}}' for v in values])
+    got = {r.line: r.reason for r in ingest.classify(lines).collect()}
+    assert list(values.values()) == [got[f'{{"ts":"2026-06-01T00:00:00Z","status":200,{v}}}'] for v in values]
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    # Made-up user ids, as written in the line and as expected.
+    users = {"1e3": "1e3", "2.50": "2.50", "17": "17", '"2.50"': "2.50", '"1.0E3"': "1.0E3", "-0.10": "-0.10"}
+    lines = _lines(spark, [f'{{"client":{{"user_id":7.5}},"ts":"2026-06-01T00:00:00Z","status":200, "user_id": {u}}}' for u in users])
+    got = [r.user_id for r in ingest.accepted_records(ingest.classify(lines)).orderBy("line_no").collect()]
+    assert got == list(users.values())

@@ -166,3 +166,17 @@ def test_job_over_files_numbers_quarantine_from_positions(spark):
     _same(spark.read.parquet(f"{root}/a/quarantined_lines"), spark.read.parquet(f"{root}/b/quarantined_lines"))
     lines = read_jsonl_lines(spark, f"{root}/raw")
     _same(spark.read.parquet(f"{root}/a/quarantined_lines"), ingest.quarantined_records(ingest.classify(lines)))
+
+
+def test_repeated_run_over_the_same_input_changes_no_file(spark, sf001):
+    out = workspace.new_folder(spark, "test-repeat")
+    lines = tables.access_lines(spark, sf001)
+
+    def files():
+        return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{_local(out)}/**", recursive=True)}
+
+    first = publish.publish_log_reports(spark, lines, out, input_id="day-1").first()
+    before = files()
+    assert publish.publish_log_reports(spark, lines, out, input_id="day-1").first() == first
+    assert files() == before
+    assert publish.publish_log_reports(spark, lines, out, input_id="day-1", top_k=3).first().top_users_rows == 3
