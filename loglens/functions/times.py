@@ -6,7 +6,9 @@ in UTC, so every helper works on epoch micro- or seconds instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or one space, time, optional 1-6 fraction digits,
@@ -85,3 +87,14 @@ def utc_date(ts: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """later - earlier in seconds, with microsecond fraction."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(_MICROS))
+
+
+def sliding_counts(df: DataFrame, key: str, measures: Mapping[str, Column], length: str, slide: str) -> DataFrame:
+    """Counts per ``key`` and sliding window ``w`` (start, end) of the rows' ``ts``.
+
+    Rows are counted once per ``slide``, then these few counts are added up in every window
+    that holds them; ``length`` is a multiple of ``slide``.
+    """
+    steps = df.groupBy(F.window("ts", slide).alias("step"), key).agg(*[m.alias(name) for name, m in measures.items()])
+    windows = F.window("step_start", length, slide).alias("w")
+    return steps.withColumn("step_start", F.col("step.start")).groupBy(windows, key).agg(*[F.sum(name).alias(name) for name in measures])

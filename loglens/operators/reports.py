@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.numeric import pct_half_up
 from loglens.functions.stats import nan_flag, percentile_sketch, restore_nan
-from loglens.functions.times import epoch_bucket_start
+from loglens.functions.times import epoch_bucket_start, sliding_counts
 from loglens.operators.joins import join_on_keys
 from loglens.operators.quantiles import exact_percentiles
 
@@ -111,8 +111,7 @@ def error_timeline(df: DataFrame, window_seconds: int = 60) -> DataFrame:
 def error_timeline_sliding(df: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Error rate per service over sliding windows; each row counts in every window that
     holds it (length / slide of them)."""
-    w = F.window("ts", length, slide)
-    g = df.groupBy(w.alias("w"), "service").agg(F.count(F.lit(1)).alias("requests"), _errors().alias("errors"))
+    g = sliding_counts(df, "service", {"requests": F.count(F.lit(1)), "errors": _errors()}, length, slide)
     return (
         g.select(
             F.col("w.start").alias("window_start"),

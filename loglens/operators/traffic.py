@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loglens.functions.flags import with_status_flags
 from loglens.functions.numeric import half_up_ratio, pct_half_up
 from loglens.functions.text import route_path
-from loglens.functions.times import epoch_bucket_index, hour_start, seconds_between, utc_date
+from loglens.functions.times import epoch_bucket_index, hour_start, seconds_between, sliding_counts, utc_date
 from loglens.operators.joins import join_on_keys
 from loglens.operators.quantiles import exact_percentiles
 
@@ -426,9 +426,8 @@ def error_budget_burn_sliding(
     burn rate, the 5xx share divided by the share the availability target allows (1.0
     spends the budget exactly as fast as it accrues)."""
     allowed_ppm = 1_000_000 - target_ppm
-    g = _present(events, "ts", "status").groupBy(F.window("ts", length, slide).alias("w"), "service").agg(
-        F.count(F.lit(1)).alias("requests"), _errors().alias("server_errors")
-    )
+    measures = {"requests": F.count(F.lit(1)), "server_errors": _errors()}
+    g = sliding_counts(_present(events, "ts", "status"), "service", measures, length, slide)
     return g.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "service", "requests",
         "server_errors",
