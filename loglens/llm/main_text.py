@@ -3,7 +3,8 @@
 Markup is stripped to one line for each block-level element. A line counts with the length
 of its text outside links, and with nothing inside menus, sidebars, forms and the like.
 Summed over a sliding window of lines, these lengths surge where the main text begins and
-dive to nothing where it ends; the lines between are kept, short ones included.
+dive to nothing where it ends; the lines between are kept, short and linked ones included,
+unless they are boilerplate. A linked heading right before the text belongs to it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE_TAGS = frozenset("nav aside footer form menu button dialog head".split())
 #: Words of a class, id or role that mark an element as no part of the article.
@@ -46,6 +48,8 @@ class Line:
     text: str
     weight: int
     in_article: bool
+    boilerplate: bool
+    heading: bool
 
 
 def main_text(page: Column) -> Column:
@@ -62,25 +66,30 @@ def extract_main_text(page: str) -> str:
     """The main text of one page."""
     lines = page_lines(page)
     marked = [line for line in lines if line.in_article]
-    least = SURGE_CHARS
-    if any(line.weight for line in marked):
-        lines, least = marked, 1
-    return "\n".join(line.text for line in _between_surge_and_dive(lines, least) if line.weight)
+    kept = _from_first_to_last_text(marked) or _between_surge_and_dive(lines)
+    return "\n".join(line.text for line in kept if not line.boilerplate)
 
 
-def _between_surge_and_dive(lines: list[Line], least: int) -> list[Line]:
-    """Lines of the stretches in which the windowed length is never zero and somewhere reaches `least`."""
+def _between_surge_and_dive(lines: list[Line]) -> list[Line]:
+    """Lines of the stretches in which the windowed length is never zero and somewhere reaches `SURGE_CHARS`."""
     sums = [sum(line.weight for line in lines[i : i + WINDOW]) for i in range(len(lines))]
     kept: list[Line] = []
     start = 0
     for i in range(len(lines) + 1):
         if i == len(lines) or not sums[i]:
-            if max(sums[start:i], default=0) >= least:
-                kept += lines[start:i]
+            if max(sums[start:i], default=0) >= SURGE_CHARS:
+                kept += _from_first_to_last_text(lines[start:i])
             start = i + 1
     return kept
 
 
+def _from_first_to_last_text(lines: list[Line]) -> list[Line]:
+    """Lines from the first heading or text outside links to the last such text; none without such text."""
+    last = max((i for i, line in enumerate(lines) if line.weight), default=-1)
+    first = next((i for i, line in enumerate(lines) if line.weight or line.heading and not line.boilerplate), 0)
+    return lines[first : last + 1]
+
+
 def page_lines(page: str) -> list[Line]:
     """The page's blocks in order, with white space folded and character references decoded."""
     page = _UNSHOWN.sub(" ", page)
@@ -94,7 +103,8 @@ def page_lines(page: str) -> list[Line]:
         nonlocal linked
         if text := " ".join(html.unescape("".join(pieces)).split()):
             own = max(0, len(text) - linked) if linked < 0.7 * len(text) else 0
-            lines.append(Line(text, 0 if boilerplate else own, article))
+            heading = bool(open_tags) and open_tags[-1][0] in _HEADINGS
+            lines.append(Line(text, 0 if boilerplate else own, article, boilerplate, heading))
         pieces.clear()
         linked = 0
 

@@ -89,6 +89,19 @@ def test_main_text():
     ]
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_main_text_keeps_linked_lines_of_the_article(around):
+    page = f"""<div><a href="/">Home</a></div><{around}><h1><a href="/story">Linked headline</a></h1>
+    <p>First paragraph of the story, which is long enough to count as text.</p><ul><li><a href="/a">Linked item</a></li></ul>
+    <div class="share"><a href="/s">Share</a></div><p>Last paragraph of the story.</p></{around}><div><a href="/next">Next</a></div>"""
+    assert main_text.extract_main_text(page).split("\n") == [
+        "Linked headline",
+        "First paragraph of the story, which is long enough to count as text.",
+        "Linked item",
+        "Last paragraph of the story.",
+    ]
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "plain", "<nav><a href='x'>only a menu</a></nav>", "<article><p>cut off in the mid", "<script>var a = 1"])
 def test_main_text_of_odd_pages(page):
     assert main_text.extract_main_text(page) == ("cut off in the mid" if "article" in page else "")
