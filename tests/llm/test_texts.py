@@ -180,6 +180,21 @@ def test_likelihood_of_odd_texts_and_empty_tables(spark):
     assert ngrams.score(docs.limit(0), ngrams.fit(docs)).count() == 0
 
 
+def test_stages_decide_on_rows_with_null_and_repeated_ids(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").where("length(text) > 100").first()["text"]
+    rows = [(None, "same text"), (None, "same  text"), (7, "twice"), (7, "twice"), (8, "twice"), (8, "clean"), (9, item), (9, "also clean"), (None, item + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.remove_exact_duplicates(spark, docs, sf001)
+    left = [(None, "same  text"), (7, "twice"), (8, "clean"), (9, "also clean")]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [*left, (9, item), (None, item + " end")]))
+    assert sorted(map(str, map(tuple, corpus_pipeline.remove_contaminated(spark, kept, sf001).collect()))) == sorted(map(str, left))
+
+
+def test_near_copies_without_an_id_leave_one_row(spark, sf001):
+    docs = spark.createDataFrame([(None, "a b c"), (None, "A b c"), (1, "d e f")], "doc_id long, text string")
+    assert corpus_pipeline.remove_near_duplicates(spark, docs, sf001).count() == 2
+
+
 def test_pipeline_keeps_clean_documents(spark, sf01):
     vocabulary_path()
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
