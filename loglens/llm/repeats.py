@@ -1,17 +1,17 @@
 """Repeated passages: bytes that a string occurring elsewhere covers, removed from every text.
 
 A suffix array over all texts would bring equal strings together, but would have to move
-every suffix. As in blockwise construction with a difference cover, a sparse sample of
-positions is ranked first and settles most comparisons; only suffixes that it leaves tied
-are sorted, one bucket at a time.
+every suffix. Strings of one length are all that is asked for, so equal ones are matched by
+64-bit hashes instead; no suffix is sorted. A sparse sample of positions, like that of a
+difference cover, says which parts of the texts have to be compared.
 
 The sample is chosen by content: each string of `length` bytes has one sampled position in
 it, the start of its smallest `SEED`-byte hash. Equal strings thus have equal samples at
 equal offsets, which is what a difference cover is for, from a seventieth of all positions.
 Neighbouring strings with the same sample form a stretch. Where a whole stretch occurs
-twice, all its strings are repeated, and copies of any length are settled by rank alone.
+twice, all its strings are repeated, and copies of any length are settled by one hash.
 Stretches that share a sample but differ, such as those around an edit, go to the bucket of
-that sample, where their strings are hashed and compared in memory bounded by the bucket.
+that sample, where their strings are hashed and compared. One task holds a whole bucket in memory.
 """
 
 from __future__ import annotations
