@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, contamination, exact, language, main_text, near, ngrams, personal_data, repeats, toxicity
+from loglens.llm import alignment, bpe, centroids, contamination, exact, language, main_text, near, ngrams, personal_data, repeats, toxicity, vectors
 from loglens.llm.columns import fold
 from loglens.sources import read_table
 
@@ -89,3 +89,23 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ngrams.fit(docs.where(~held_out))
     scored = ngrams.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of similar vectors that each embedding belongs to, how many it is linked with, and whether it stays."""
+    return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding of the usual length, and how tight the clusters are."""
+    return centroids.clusters(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document.
+
+    The vocabularies are `byte_bpe_50k.json` and `piece_bpe_32k.model` of the folder that TOKENIZER_DIR names, unless another is given.
+    """
+    folder = vocabulary_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = alignment.Tokenizers(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.alignment(read_table(spark, tables_dir, "documents"), tokenizers)
