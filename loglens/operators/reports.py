@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.numeric import pct_half_up
+from loglens.functions.numeric import mean_half_up, pct_half_up
 from loglens.functions.stats import nan_flag, percentile_sketch, restore_nan
 from loglens.functions.times import epoch_bucket_start, sliding_counts
 from loglens.operators.joins import join_on_keys
@@ -41,7 +41,7 @@ def _endpoint_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("endpoint", "method").agg(
         F.count(F.lit(1)).alias("requests"),
         _errors().alias("errors"),
-        F.round(F.avg("latency_ms"), 2).alias("mean_latency_ms"),
+        mean_half_up("latency_ms", 2).alias("mean_latency_ms"),
         F.round(F.sum("bytes") / MIB, 1).alias("mb_served"),
     )
 
@@ -62,7 +62,7 @@ def endpoint_stats(df: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFr
     g = df.groupBy("endpoint", "method").agg(
         F.count(F.lit(1)).alias("requests"),
         _errors().alias("errors"),
-        F.round(F.avg("latency_ms"), 2).alias("mean_latency_ms"),
+        mean_half_up("latency_ms", 2).alias("mean_latency_ms"),
         pct.alias("_p"),
         nan_flag("latency_ms").alias("_nan"),
         F.round(F.sum("bytes") / MIB, 1).alias("mb_served"),
@@ -195,10 +195,16 @@ def top_users(df: DataFrame, limit: int = TOP_USERS_LIMIT) -> DataFrame:
 
 _VALID = "FROM request_events WHERE ts IS NOT NULL AND status IS NOT NULL"
 
+# Mean of latencies with up to six decimals, rounded half up in whole numbers; of NaN or infinite ones in floating point.
+_MICROS = "sum(CASE WHEN isfinite(latency_ms) THEN round(latency_ms * 1000000)::HUGEINT END)"
+_MEAN = f"""CASE WHEN bool_and(isfinite(latency_ms))
+            THEN sign({_MICROS}) * ((200 * abs({_MICROS}) + 1000000 * count(latency_ms)) // (2000000 * count(latency_ms))) / 100.0
+            ELSE round(avg(latency_ms), 2) END"""
+
 ENDPOINT_STATS_SQL = f"""
 SELECT endpoint, method, count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE status >= 500)::BIGINT AS errors,
-       round((avg(latency_ms))::DECIMAL(38,9), 2)::DOUBLE AS mean_latency_ms,
+       {_MEAN} AS mean_latency_ms,
        round((quantile_disc(latency_ms, 0.5))::DECIMAL(38,9), 2)::DOUBLE AS p50_ms,
        round((quantile_disc(latency_ms, 0.95))::DECIMAL(38,9), 2)::DOUBLE AS p95_ms,
        round((quantile_disc(latency_ms, 0.99))::DECIMAL(38,9), 2)::DOUBLE AS p99_ms,
@@ -212,7 +218,7 @@ ORDER BY requests DESC, endpoint NULLS LAST, method NULLS LAST
 ENDPOINT_STATS_EXACT_SQL = f"""
 SELECT endpoint, method, count(*)::BIGINT AS requests,
        count(*) FILTER (WHERE status >= 500)::BIGINT AS errors,
-       round((avg(latency_ms))::DECIMAL(38,9), 2)::DOUBLE AS mean_latency_ms,
+       {_MEAN} AS mean_latency_ms,
        quantile_cont(latency_ms, 0.5) AS p50_ms,
        quantile_cont(latency_ms, 0.95) AS p95_ms,
        quantile_cont(latency_ms, 0.99) AS p99_ms,

@@ -67,14 +67,14 @@ def staged_lines(classified: DataFrame, keep_positions: bool = False) -> DataFra
     )
 
 
-def _report(name: str, accepted: DataFrame, window_seconds: int, top_k: int) -> DataFrame:
-    if name == "endpoint_stats":
-        return reports.endpoint_stats(accepted)
-    if name == "error_timeline":
-        return reports.error_timeline(accepted, window_seconds)
-    if name == "service_health":
-        return reports.service_health(accepted)
-    return reports.top_users(accepted, top_k)
+def report_tables(accepted: DataFrame, window_seconds: int = 60, top_k: int = 1000) -> dict[str, DataFrame]:
+    """The four reports over accepted request rows, by table name."""
+    return {
+        "endpoint_stats": reports.endpoint_stats(accepted),
+        "error_timeline": reports.error_timeline(accepted, window_seconds),
+        "service_health": reports.service_health(accepted),
+        "top_users": reports.top_users(accepted, top_k),
+    }
 
 
 def _quarantine(stage: DataFrame, numbered: bool) -> DataFrame:
@@ -163,7 +163,7 @@ def publish_log_reports(
         return None
 
     accepted = stage.where(F.col("reason") == F.lit(ACCEPTED)).select(*FIELD_NAMES)
-    outputs = {name: _report(name, accepted, window_seconds, top_k) for name in REPORT_TABLES}
+    outputs = report_tables(accepted, window_seconds, top_k)
     outputs["quarantined_lines"] = _quarantine(stage, numbered)
     table_rows: dict[str, int] = {}
     if stop_after in outputs:

@@ -18,7 +18,7 @@ from loglens import workspace
 from loglens.functions.times import utc_date
 from loglens.operators import incidents, ingest, reports, sketches, synth, traffic
 from loglens.operators import lines as lines_ops
-from loglens.plans import corpus, hourly, incremental, publish
+from loglens.plans import corpus, hourly, incremental, publish, release
 from loglens.sinks import jsonl as jsonl_sink
 from loglens.sinks import summary as summary_sink
 from loglens.sinks.parquet import write_table
@@ -263,6 +263,12 @@ def publish_log_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.publish_log_reports(spark, tables.access_lines(spark, tables_dir), out)
 
 
+def audit_log_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report tables built aside, checked as written and released together; returns the checks."""
+    out = workspace.new_folder(spark, "audited-reports")
+    return release.audit_and_release(spark, tables.access_lines(spark, tables_dir), out)
+
+
 def write_report_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly error timeline written twice to one folder, then read back: a rerun replaces."""
     out = workspace.new_folder(spark, "error-timeline-hourly")

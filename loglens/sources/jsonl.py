@@ -11,21 +11,35 @@ from loglens.schema import REQUEST_SCHEMA
 
 
 def read_jsonl_positions(spark: SparkSession, path: str) -> DataFrame:
-    """One row per physical line under ``path`` with its place in the input: shard (file
-    path), _block (start of the file split it was read from), _pos (its position among
-    the rows of its task, increasing along the split) and line.
+    """One row per physical line under ``path``, folders within it included, with its place
+    in the input: shard (the file's path below ``path``; all of it where ``path`` is a glob or
+    the file itself), _block (start of the file split it was read from), _pos (its position
+    among the rows of its task, increasing along the split) and line.
 
-    Every line is kept, blank ones included; line endings (LF, CRLF) are not part of the
-    text. Gzip files are decompressed transparently.
+    Only a line feed ends a line and is not part of the text; a carriage return stays in it.
+    Every line is kept, blank ones included. Gzip files are decompressed transparently.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("shard"),
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    root = _path_on_filesystem(spark, path) + "/"
+    # The path is percent-encoded, but a plus sign in it stands for itself.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    start = F.locate(root, file_path)
+    below = F.when(start > 0, F.substring(file_path, start + len(root), F.char_length(file_path))).otherwise(file_path)
+    return files.select(
+        below.alias("shard"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
 
 
+def _path_on_filesystem(spark: SparkSession, path: str) -> str:
+    """The absolute path that ``path`` names, without the file system's scheme and host."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(given).toUri().getPath().rstrip("/")
+
+
 def split_offsets(positions: DataFrame) -> DataFrame:
     """Per file split: its first position and the number of lines in the file's earlier
     splits. One row per split, so the table is small next to the lines it numbers."""
@@ -51,7 +65,7 @@ def number_lines(rows: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def read_jsonl_lines(spark: SparkSession, path: str, with_line_numbers: bool = True) -> DataFrame:
-    """One row per physical line under ``path``: shard (file path), line_no (1-based), line.
+    """One row per physical line under ``path``: shard (file), line_no (1-based), line.
 
     Numbering reads the files once more to count lines per split (inside the same query,
     so counts and lines always come from the same listing and splits); the line text

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import json
 import math
 
 import pytest
@@ -148,6 +149,32 @@ def test_synth_malformed_lines_classify_as_designed(spark, sf01):
     assert abs(b / n - 0.004) <= max(0.0005, 4 * math.sqrt(0.004 * 0.996 / n))
 
 
+def test_each_broken_form(spark):
+    """A quarter of the broken lines each: no JSON, cut off after a key, empty, and wrong types."""
+    requests = synth.synth_requests(spark, 4000)
+    whole = {r.id: r.line for r in synth.rendered_lines(requests, rate=0.0).collect()}
+    forms = collections.Counter()
+    for row in synth.rendered_lines(requests, rate=1.0).collect():
+        good, line = json.loads(whole[row.id]), row.line
+        assert row.broken
+        if line == "":
+            forms["empty"] += 1
+        elif line.startswith("{") and line.endswith(":"):
+            assert whole[row.id].startswith(line)
+            forms["cut off"] += 1
+        elif line.startswith("{"):
+            bad = json.loads(line)
+            assert bad["ts"] is None and bad["latency_ms"] == "NaN" and not bad["status"].isdigit()
+            assert {k: v for k, v in bad.items() if k not in ("ts", "status", "latency_ms")} == {k: v for k, v in good.items() if k not in ("ts", "status", "latency_ms")}
+            forms["wrong types"] += 1
+        else:
+            with pytest.raises(ValueError):
+                json.loads(line)
+            forms["no JSON"] += 1
+    assert set(forms) == {"empty", "cut off", "wrong types", "no JSON"}
+    assert all(abs(n / 4000 - 0.25) < 0.03 for n in forms.values())
+
+
 def test_synthesized_corpus_files(spark, sf01):
     df = q.synthesize_log_corpus(spark, sf01)
     assert df.count() == 30000

@@ -9,6 +9,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from loglens import queries as q
+from loglens.functions.numeric import mean_half_up
 from loglens.operators import reports
 from tests.oracle import assert_same_rows
 
@@ -139,3 +140,23 @@ def test_exact_percentiles_do_not_depend_on_exchange_reuse(spark, sf1, reuse):
         assert_same_rows(q.endpoint_stats_exact(spark, sf1).select(columns), sf1, want)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_means_round_exact_ties_up(spark):
+    """Ties of the decimal mean, which sums of doubles can miss, and values that aren't finite."""
+    nan, inf = float("nan"), float("inf")
+    cases = {
+        "tie": ([0.01, 0.02] * 500, 0.02),
+        "tie of many": ([48.43] * 1001 + [48.44] * 1001, 48.44),
+        "negative tie": ([-0.01, -0.02], -0.02),
+        "below a tie": ([0.0] * 3 + [0.0199], 0.0),
+        "NaN": ([1.0, nan], nan),
+        "infinite": ([1.0, inf], inf),
+        "huge": ([1e30, 3e30], 2e30),
+        "nulls": ([None, 1.115], 1.12),
+        "nothing": ([None], None),
+    }
+    rows = [(name, v) for name, (values, _) in cases.items() for v in values]
+    df = spark.createDataFrame(rows, "name string, v double").repartition(7)
+    found = {r.name: r.mean for r in df.groupBy("name").agg(mean_half_up("v", 2).alias("mean")).collect()}
+    assert repr(found) == repr({name: cases[name][1] for name in found}) and set(found) == set(cases)
