@@ -37,7 +37,7 @@ def parse_iso_instant(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
-def _floor_div(x: Column, n: int) -> Column:
+def floor_div(x: Column, n: int) -> Column:
     """Exact floor(x / n) for a long x and a positive int n."""
     return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
 
@@ -45,17 +45,17 @@ def _floor_div(x: Column, n: int) -> Column:
 def iso_utc_text(ts: Column | str) -> Column:
     """Format an instant as 'yyyy-MM-ddTHH:mm:ss.ffffffZ' in UTC, keeping every microsecond."""
     us = F.unix_micros(_col(ts))
-    secs = _floor_div(us, _MICROS)
+    secs = floor_div(us, _MICROS)
     frac = F.pmod(us, F.lit(_MICROS))
-    day = _floor_div(secs, 86400)
+    day = floor_div(secs, 86400)
     sod = F.pmod(secs, F.lit(86400))
     return F.when(
         us.isNotNull(),
         F.format_string(
             "%sT%02d:%02d:%02d.%06dZ",
             F.date_from_unix_date(day.cast("int")).cast("string"),
-            _floor_div(sod, 3600).cast("int"),
-            F.pmod(_floor_div(sod, 60), F.lit(60)).cast("int"),
+            floor_div(sod, 3600).cast("int"),
+            F.pmod(floor_div(sod, 60), F.lit(60)).cast("int"),
             F.pmod(sod, F.lit(60)).cast("int"),
             frac.cast("int"),
         ),
@@ -64,14 +64,14 @@ def iso_utc_text(ts: Column | str) -> Column:
 
 def epoch_bucket_index(ts: Column | str, seconds: int) -> Column:
     """Index of the epoch-aligned bucket of ``seconds`` that holds ts (exact integer floor)."""
-    return _floor_div(F.unix_micros(_col(ts)), seconds * _MICROS)
+    return floor_div(F.unix_micros(_col(ts)), seconds * _MICROS)
 
 
 def epoch_bucket_start(ts: Column | str, seconds: int) -> Column:
     """Start of the half-open bucket of ``seconds`` that holds ts, aligned to 1970-01-01 UTC."""
     us = F.unix_micros(_col(ts))
     width = seconds * _MICROS
-    return F.timestamp_micros(_floor_div(us, width) * F.lit(width))
+    return F.timestamp_micros(floor_div(us, width) * F.lit(width))
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -81,7 +81,7 @@ def hour_start(ts: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(_floor_div(F.unix_micros(_col(ts)), 86400 * _MICROS).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(_col(ts)), 86400 * _MICROS).cast("int"))
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

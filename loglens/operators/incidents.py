@@ -3,8 +3,8 @@
 Request rows are first reduced to one row per (service, time window); every later
 step (runs of hot windows, baselines, threshold search, model training) works on
 those window rows, whose number grows with the time span and the services, not
-with traffic. Declared incidents are a short human-kept table, joined by broadcast
-after a size check.
+with traffic. Reports that need an incident's own rows meet them by service and hour, so
+a request is only compared with incidents of its hour.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from loglens.operators.quantiles import exact_percentiles
 from loglens.workspace import shared_root
 
 _US = 1_000_000
+DRIVER_DIMENSIONS = ["endpoint", "method", "region", "user_agent"]
 
 
 def _valid(events: DataFrame, *extra: str) -> DataFrame:
@@ -102,19 +103,45 @@ def undeclared_error_spikes(detected: DataFrame, incidents: DataFrame) -> DataFr
     return detected.join(_declared(incidents), cond, "left_anti")
 
 
+def requests_of_incidents(events: DataFrame, incidents: DataFrame, before_seconds: int = 0) -> DataFrame:
+    """Valid request rows of each incident's service, from ``before_seconds`` before its start
+    until its end, with incident_id and _i_start; once for each incident that holds them."""
+    rows = _valid(events, "service").withColumn("_hour", hour_start("ts"))
+    starts = F.col("_i_start") - F.expr(f"INTERVAL {before_seconds} SECONDS")
+    not_over = lambda at: F.col("_i_end").isNull() | (at < F.col("_i_end"))
+    # Hours with traffic, at most one row each per service, bound incidents that never end.
+    hours = rows.select("service", "_hour").distinct()
+    in_hour = (F.col("service") == F.col("_i_service")) & (F.col("_hour") > starts - F.expr("INTERVAL 1 HOUR")) & not_over(F.col("_hour"))
+    spans = hours.join(_declared(incidents), in_hour).select("service", "_hour", "incident_id", "_i_start", "_i_end")
+    return rows.join(spans, ["service", "_hour"]).where((F.col("ts") >= starts) & not_over(F.col("ts"))).drop("_hour", "_i_end")
+
+
+def incident_drivers(events: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per declared incident and value of endpoint, method, region and user_agent: requests and
+    5xx during the incident, and their shares of the incident's, to see what produced the errors
+    beyond its share of traffic. Null is a value of its own; without errors their share is null."""
+    dimensions = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in DRIVER_DIMENSIONS])
+    failed = (F.col("status") >= 500).alias("failed")
+    values = requests_of_incidents(events, incidents).select("incident_id", failed, F.explode(dimensions).alias("of"))
+    counts = values.groupBy("incident_id", "of.dimension", "of.value").agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
+    # Every dimension holds each request once, so one of them gives the incident's totals.
+    totals = counts.where(F.col("dimension") == DRIVER_DIMENSIONS[1]).groupBy("incident_id").agg(
+        F.sum("requests").alias("_requests"), F.sum("errors").alias("_errors")
+    )
+    share = lambda part, whole: F.when(F.col(whole) > 0, 100 * F.col(part) / F.col(whole))
+    return counts.join(totals, "incident_id").select(
+        "incident_id", "dimension", "value", "requests", "errors",
+        share("requests", "_requests").alias("request_share_pct"),
+        share("errors", "_errors").alias("error_share_pct"),
+    )
+
+
 def incident_impact(events: DataFrame, incidents: DataFrame, before_seconds: int = 3600) -> DataFrame:
     """Per declared incident: traffic and 5xx rate of its service during the incident and
     in the hour before."""
-    inc = _declared(incidents)
-    ts = F.col("ts")
-    cond = (
-        (F.col("service") == F.col("_i_service"))
-        & (ts >= F.col("_i_start") - F.expr(f"INTERVAL {before_seconds} SECONDS"))
-        & (F.col("_i_end").isNull() | (ts < F.col("_i_end")))
-    )
-    during = ts >= F.col("_i_start")
+    during = F.col("ts") >= F.col("_i_start")
     err = F.col("status") >= 500
-    agg = _valid(events).join(inc, cond).groupBy("incident_id").agg(
+    agg = requests_of_incidents(events, incidents, before_seconds).groupBy("incident_id").agg(
         F.count(F.when(during, 1)).alias("requests"),
         F.count(F.when(during & err, 1)).alias("errors"),
         F.count(F.when(~during, 1)).alias("baseline_requests"),
@@ -364,6 +391,23 @@ FROM incidents i LEFT JOIN request_events r
 GROUP BY i.incident_id, i.service, i.severity
 """
 
+INCIDENT_DRIVERS_SQL = """
+WITH during AS (
+  SELECT i.incident_id, r.* FROM incidents i JOIN request_events r ON r.service = i.service
+  WHERE r.status IS NOT NULL AND r.ts >= i.started_at AND (i.ended_at IS NULL OR r.ts < i.ended_at)
+), totals AS (
+  SELECT incident_id, count(*) AS requests, count(*) FILTER (WHERE status >= 500) AS errors FROM during GROUP BY 1
+), counts AS (
+  SELECT incident_id, 'endpoint' AS dimension, endpoint AS value, count(*) AS requests, count(*) FILTER (WHERE status >= 500) AS errors FROM during GROUP BY 1, 3
+  UNION ALL SELECT incident_id, 'method', method, count(*), count(*) FILTER (WHERE status >= 500) FROM during GROUP BY 1, 3
+  UNION ALL SELECT incident_id, 'region', region, count(*), count(*) FILTER (WHERE status >= 500) FROM during GROUP BY 1, 3
+  UNION ALL SELECT incident_id, 'user_agent', user_agent, count(*), count(*) FILTER (WHERE status >= 500) FROM during GROUP BY 1, 3
+)
+SELECT incident_id, dimension, value, c.requests::BIGINT AS requests, c.errors::BIGINT AS errors,
+       100 * c.requests / t.requests AS request_share_pct, CASE WHEN t.errors > 0 THEN 100 * c.errors / t.errors END AS error_share_pct
+FROM counts c JOIN totals t USING (incident_id)
+"""
+
 ERROR_RATE_ZSCORES_SQL = """
 WITH w AS (
   SELECT service, epoch_us(ts) // 60000000 AS m, count(*)::BIGINT AS requests,

@@ -453,3 +453,37 @@ SELECT to_timestamp(start_s) AS window_start, to_timestamp(start_s + 21600) AS w
        ((2000000 * count(*) FILTER (WHERE status >= 500) + count(*)) // (2 * count(*))) / 1000.0 AS burn_rate
 FROM w GROUP BY start_s, service
 """
+
+
+def traffic_surges_and_drops(events: DataFrame) -> DataFrame:
+    """Every service's requests in every UTC hour that has traffic, against the mean of the same
+    hour of earlier days, hours of silence included.
+
+    score is the departure in units of the expected count's square root; it and expected are
+    null where no earlier day has that hour. Only earlier days are looked at, so later traffic
+    never changes a row.
+    """
+    counts = _present(events, "ts", "status", "service").groupBy(hour_start("ts").alias("hour_start"), "service").agg(F.count("*").alias("requests"))
+    # The report holds every pair of an hour and a service, so the pairs are its size and no detour.
+    grid = counts.select("hour_start").distinct().crossJoin(counts.select("service").distinct())
+    filled = grid.join(counts, ["hour_start", "service"], "left").withColumn("requests", F.coalesce("requests", F.lit(0)))
+    hour_of_day = F.pmod(epoch_bucket_index("hour_start", 3600), F.lit(24))
+    earlier = Window.partitionBy("service", hour_of_day).orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    score = (F.col("requests") - F.col("expected")) / F.sqrt(F.greatest("expected", F.lit(1.0)))
+    return filled.withColumn("expected", F.avg("requests").over(earlier)).withColumn("score", score).select("hour_start", "service", "requests", "expected", "score")
+
+
+TRAFFIC_SURGES_AND_DROPS_SQL = """
+WITH counts AS (
+  SELECT date_trunc('hour', ts) AS hour_start, service, count(*) AS requests FROM request_events
+  WHERE ts IS NOT NULL AND status IS NOT NULL AND service IS NOT NULL GROUP BY 1, 2
+), filled AS (
+  SELECT h.hour_start, s.service, coalesce(c.requests, 0)::BIGINT AS requests
+  FROM (SELECT DISTINCT hour_start FROM counts) h CROSS JOIN (SELECT DISTINCT service FROM counts) s
+  LEFT JOIN counts c ON c.hour_start = h.hour_start AND c.service = s.service
+), expected AS (
+  SELECT *, avg(requests) OVER (PARTITION BY service, hour(hour_start) ORDER BY hour_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS expected
+  FROM filled
+)
+SELECT *, (requests - expected) / sqrt(greatest(expected, 1)) AS score FROM expected
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loglens import workspace
 from loglens.functions.times import utc_date
-from loglens.operators import incidents, ingest, reports, sketches, synth, traffic
+from loglens.operators import concurrency, incidents, ingest, reports, retries, sketches, synth, traffic
 from loglens.operators import lines as lines_ops
 from loglens.plans import corpus, hourly, incremental, publish, release
 from loglens.sinks import jsonl as jsonl_sink
@@ -209,6 +209,21 @@ def unknown_route_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 TRAINING_CUTOFF = dt.datetime(2026, 6, 3, tzinfo=dt.timezone.utc)
 
 
+def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most requests each service handles at the same moment, per hour."""
+    return concurrency.peak_concurrency(tables.request_events(spark, tables_dir))
+
+
+def retries_after_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often users repeat a request after a server error, and whether that works."""
+    return retries.retries_after_errors(tables.request_events(spark, tables_dir))
+
+
+def traffic_surges_and_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly requests of each service against the same hour of earlier days."""
+    return traffic.traffic_surges_and_drops(tables.request_events(spark, tables_dir))
+
+
 def incident_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detected error incidents: runs of hot five-minute windows per service."""
     return incidents.incident_windows(tables.request_events(spark, tables_dir))
@@ -225,6 +240,11 @@ def incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.incident_impact(tables.request_events(spark, tables_dir), tables.incidents(spark, tables_dir))
 
 
+def incident_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What produced each declared incident's errors beyond its share of traffic."""
+    return incidents.incident_drivers(tables.request_events(spark, tables_dir), tables.incidents(spark, tables_dir))
+
+
 def error_rate_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each service minute's error rate scored against the service's previous hour."""
     return incidents.error_rate_zscores(tables.request_events(spark, tables_dir))
