@@ -35,7 +35,8 @@ FIRST_STEP = 4
 
 #: How byte-level BPE splits a text before it merges.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_WITHOUT_BRACKETS = str.maketrans("", "", "[] ")
+#: Compatibility forms, combining marks and white space that a normalising model would change.
+_ODD_TEXT = "  ﬁ①Ａ  e\u0301\u3000\t\n "
 
 
 class Tokenizers:
@@ -52,6 +53,8 @@ class Tokenizers:
             raise ValueError(f"{byte_level}: token ids are not in the order of merges")
         with open(pieces, "rb") as file:
             self.piece_model = file.read()
+        if self.b.normalize(_ODD_TEXT) != f"▁{_ODD_TEXT}".replace(" ", "▁"):
+            raise ValueError(f"{pieces}: the model changes texts before it cuts them")
 
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "piece_model": self.piece_model}
@@ -83,6 +86,10 @@ class Tokenizers:
     def width(self) -> int:
         return self.b.get_piece_size()
 
+    @cached_property
+    def group_names(self) -> _GroupNames:
+        return _GroupNames()
+
     @cached_property
     def pair_names(self) -> _PairNames:
         return _PairNames(self.width)
@@ -137,22 +144,22 @@ def _aligned(tokenizers: Tokenizers, text: str | None) -> tuple:
     if not text:
         return nothing
     data = f" {text}".encode()
-    ids_b = tokenizers.b.encode(text, num_threads=1)
-    a, b = tokenizers.a.encode_to_numpy(f" {text}").astype(np.int64), np.array(ids_b, np.int64)
+    ids_a, ids_b = tokenizers.a.encode_ordinary(f" {text}"), tokenizers.b.encode(text, num_threads=1)
+    a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
     ends_a, ends_b = tokenizers.sizes_a[a].cumsum(), tokenizers.sizes_b[b].cumsum()
-    # A's tokens are slices of the text in order, so they reproduce it if they are as long.
-    if ends_a[-1] != len(data) or b"".join(map(tokenizers.bytes_b.__getitem__, ids_b)) != data:
+    # Tokens are slices of the text in order, so they reproduce it if they are as long. Only a "▁" in it is read as a shorter space.
+    if ends_a[-1] != len(data) or ends_b[-1] != len(data):
         return nothing
     uneven = uneven_groups(ends_a.tolist(), ends_b.tolist())
     starts_a, stops_a, starts_b, stops_b = np.array(uneven, np.int64).reshape(-1, 4).T
     last_a, last_b = _group_ends(len(a), starts_a, stops_a), _group_ends(len(b), starts_b, stops_b)
     linked = a[last_a] * tokenizers.width + b[last_b]
 
+    names = tokenizers.group_names
     groups = list(map(tokenizers.pair_names.__getitem__, linked.tolist()))
-    ids_a = a.tolist()
     for place, (i, end_a, j, end_b) in zip(np.searchsorted(last_a, starts_a).tolist(), uneven, strict=True):
-        groups[place] = f"{ids_a[i:end_a]}|{ids_b[j:end_b]}"
-    listed = ";".join(groups).translate(_WITHOUT_BRACKETS)
+        groups[place] = names[(*ids_a[i:end_a], -1, *ids_b[j:end_b])]
+    listed = ";".join(groups)
     pairs, times = np.unique(linked, return_counts=True)
     return len(a), len(b), len(groups), len(linked), sha256(listed.encode()).hexdigest(), pairs, times
 
@@ -170,30 +177,43 @@ def uneven_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]
 
     `a` and `b` are the increasing ends of the tokens; their last ones are equal.
     """
-    found, i, j = [], 0, 0
-    while i < len(a):
+    found, i, j, tokens = [], 0, 0, len(a)
+    while i < tokens:
         # Jump while both sequences are cut alike: double the step, then halve it to stop where they part.
         step = FIRST_STEP
-        while (ahead := a[i : i + step]) and ahead == b[j : j + step]:
-            i, j, step = i + len(ahead), j + len(ahead), 2 * step
-        while step > 1 and i < len(a):
+        while i < tokens and a[i : i + step] == b[j : j + step]:
+            i, j, step = i + step, j + step, 2 * step
+        while i < tokens and step > 1:
             step //= 2
             if a[i : i + step] == b[j : j + step]:
                 i, j = i + step, j + step
-        if i >= len(a):
+        if i >= tokens:
             break
         # Here one side has more tokens: step over the earlier end until both end together.
         start_a, start_b = i, j
-        while a[i] != b[j]:
-            if a[i] < b[j]:
+        end_a, end_b = a[i], b[j]
+        while end_a != end_b:
+            if end_a < end_b:
                 i += 1
+                end_a = a[i]
             else:
                 j += 1
+                end_b = b[j]
         i, j = i + 1, j + 1
         found.append((start_a, i, start_b, j))
     return found
 
 
+class _GroupNames(dict):
+    """Uneven groups as text by their ids, with -1 between the sides, remembered up to a bound."""
+
+    def __missing__(self, ids: tuple[int, ...]) -> str:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        found = self[ids] = ",".join(map(str, ids)).replace(",-1,", "|")
+        return found
+
+
 class _PairNames(dict):
     """Linked pairs as text by their number, remembered up to a bound."""
 

@@ -64,7 +64,7 @@ def test_alignment(spark, vocabularies, monkeypatch, frequent_share):
     monkeypatch.setattr(alignment, "FREQUENT_SHARE", frequent_share)
     rng = random.Random(4)
     words = ["the", "Internationalisation", "naïve", "don't", "  ", "\n\n", "12345", "Größe", "日本語", "🙂", "<|endoftext|>", "<s>", "é", "\t", "x=1;", "unbelievably"]
-    texts = [None, "", " ", "a", "▁", "a▁b", "the the the", "\x00", "z" * 3000] + [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(40)]
+    texts = [None, "", " ", "a", "▁", "a▁b", "the the the", "\x00", "z" * 3000, "a ", "a  ", "a\n  b \n c", "a\x1c b!\x1c  c\u3000 d\xa0\xa0 e"] + [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(40)]
     docs = spark.createDataFrame([(i // 2, t, "clash", "clash") for i, t in enumerate(texts)], "doc_id long, text string, row string, pair string")
     found = [tuple(r) for r in alignment.alignment(docs, alignment.Tokenizers(*vocabularies)).collect()]
     expected = [(i // 2, *r) for i, r in enumerate(by_brute_force(texts, vocabularies))]
