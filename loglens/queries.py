@@ -18,7 +18,7 @@ from loglens import workspace
 from loglens.functions.times import utc_date
 from loglens.operators import concurrency, incidents, ingest, reports, retries, sketches, synth, traffic
 from loglens.operators import lines as lines_ops
-from loglens.plans import corpus, hourly, incremental, publish, release
+from loglens.plans import corpus, hourly, incremental, publish, release, replay
 from loglens.sinks import jsonl as jsonl_sink
 from loglens.sinks import summary as summary_sink
 from loglens.sinks.parquet import write_table
@@ -362,6 +362,16 @@ def incremental_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.committed_rows(spark, state, "accepted")
 
 
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request rows recovered from rejected lines by repairs that need no guess. All lines are
+    ingested first; the replay is repeated, which adds nothing."""
+    state = workspace.new_folder(spark, "quarantine-replay")
+    incremental.ingest_new_shards(spark, tables.access_lines(spark, tables_dir), state)
+    replay.replay_quarantine(spark, state)
+    replay.replay_quarantine(spark, state)
+    return incremental.recovered_rows(spark, state)
+
+
 # ---- raw line reports ------------------------------------------------------------------
 
 def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
