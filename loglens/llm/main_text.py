@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped to one line for each block-level element. A line counts with the length
-of its text outside links, and with nothing inside menus, sidebars, forms and the like.
-Summed over a sliding window of lines, these lengths surge where the main text begins and
-dive to nothing where it ends; the lines between are kept, short and linked ones included,
-unless they are boilerplate. A linked heading right before the text belongs to it.
+Markup is stripped to one line for each block-level element, and the lines of menus, sidebars,
+forms and the like are left out. A line counts with the length of its text outside links, or of
+all its text in an element that the page itself marks as its article. Summed over a sliding
+window of lines, these lengths surge where the main text begins and dive to nothing where it
+ends; the lines between are kept, short and linked ones included. A linked heading right before
+the text belongs to it. Where nothing surges, the stretch with most text is the main text.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ from pyspark.sql import functions as F
 
 #: Lines summed for each point of the distribution.
 WINDOW = 3
-#: A surge needs this much text in the window, unless the page marks its article itself.
+#: A surge needs this much text in the window.
 SURGE_CHARS = 60
 
-_UNSHOWN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)|<!\w[^>]*>|<\?[^>]*>")
+_UNSHOWN = re.compile(
+    r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)|<!\w[^>]*>|<\?[^>]*>"
+    # A drawing can be closed in its own tag, and one left open ends at the next block.
+    r"|<svg\b[^>]*(?:(?<=/)>|>.*?(?:</svg\s*>|(?=</?(?:p|div|h[1-6]|ul|ol|li|table|article|main|section|body)\b)|\Z))"
+)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|[^>]*+)>""")
 _NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -39,6 +44,8 @@ _BOILERPLATE_NAMES = frozenset(
     "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted "
     "related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing of what an element holds. Inside an article, a name counts only if all its words are of these two lists.
+_NEUTRAL_NAMES = frozenset("area bar block body box btn button buttons container content group inner item items link links list outer panel post posts row section site slot text top unit user wrap wrapper".split())
 
 
 @dataclass
@@ -47,8 +54,6 @@ class Line:
 
     text: str
     weight: int
-    in_article: bool
-    boilerplate: bool
     heading: bool
 
 
@@ -65,33 +70,32 @@ def main_text(page: Column) -> Column:
 def extract_main_text(page: str) -> str:
     """The main text of one page."""
     lines = page_lines(page)
-    marked = [line for line in lines if line.in_article]
-    kept = _from_first_to_last_text(marked) or _between_surge_and_dive(lines)
-    return "\n".join(line.text for line in kept if not line.boilerplate)
+    return "\n".join(line.text for line in _between_surge_and_dive(lines))
 
 
 def _between_surge_and_dive(lines: list[Line]) -> list[Line]:
-    """Lines of the stretches in which the windowed length is never zero and somewhere reaches `SURGE_CHARS`."""
+    """Lines of the stretches in which the windowed length is never zero and somewhere reaches `SURGE_CHARS`, or else of the fullest stretch."""
     sums = [sum(line.weight for line in lines[i : i + WINDOW]) for i in range(len(lines))]
-    kept: list[Line] = []
+    stretches: list[tuple[int, list[Line]]] = []
     start = 0
     for i in range(len(lines) + 1):
         if i == len(lines) or not sums[i]:
-            if max(sums[start:i], default=0) >= SURGE_CHARS:
-                kept += _from_first_to_last_text(lines[start:i])
+            if start < i:
+                stretches.append((max(sums[start:i]), _from_first_to_last_text(lines[start:i])))
             start = i + 1
-    return kept
+    least = min(SURGE_CHARS, max((peak for peak, _ in stretches), default=0))
+    return [line for peak, stretch in stretches if peak >= least for line in stretch]
 
 
 def _from_first_to_last_text(lines: list[Line]) -> list[Line]:
     """Lines from the first heading or text outside links to the last such text; none without such text."""
     last = max((i for i, line in enumerate(lines) if line.weight), default=-1)
-    first = next((i for i, line in enumerate(lines) if line.weight or line.heading and not line.boilerplate), 0)
+    first = next((i for i, line in enumerate(lines) if line.weight or line.heading), 0)
     return lines[first : last + 1]
 
 
 def page_lines(page: str) -> list[Line]:
-    """The page's blocks in order, with white space folded and character references decoded."""
+    """The page's blocks in order but for boilerplate, with white space folded and character references decoded."""
     page = _UNSHOWN.sub(" ", page)
     lines: list[Line] = []
     pieces: list[str] = []
@@ -101,10 +105,10 @@ def page_lines(page: str) -> list[Line]:
 
     def end_line() -> None:
         nonlocal linked
-        if text := " ".join(html.unescape("".join(pieces)).split()):
-            own = max(0, len(text) - linked) if linked < 0.7 * len(text) else 0
+        if not boilerplate and (text := " ".join(html.unescape("".join(pieces)).split())):
+            own = len(text) if article else max(0, len(text) - linked) if linked < 0.7 * len(text) else 0
             heading = bool(open_tags) and open_tags[-1][0] in _HEADINGS
-            lines.append(Line(text, 0 if boilerplate else own, article, boilerplate, heading))
+            lines.append(Line(text, own, heading))
         pieces.clear()
         linked = 0
 
@@ -141,5 +145,9 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "article", "main"):
         return False
-    names = (part.lower() for m in _NAMED.finditer(attributes) for part in _NAME_PART.findall(m[1] or m[2] or m[3] or ""))
-    return not _BOILERPLATE_NAMES.isdisjoint(names)
+    for m in _NAMED.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = {part.lower() for part in _NAME_PART.findall(name)}
+            if not words.isdisjoint(_BOILERPLATE_NAMES) and (not in_article or words <= _BOILERPLATE_NAMES | _NEUTRAL_NAMES):
+                return True
+    return False

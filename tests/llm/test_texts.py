@@ -104,7 +104,39 @@ def test_main_text_keeps_linked_lines_of_the_article(around):
 
 @pytest.mark.parametrize("page", ["", "<", "<p", "plain", "<nav><a href='x'>only a menu</a></nav>", "<article><p>cut off in the mid", "<script>var a = 1"])
 def test_main_text_of_odd_pages(page):
-    assert main_text.extract_main_text(page) == ("cut off in the mid" if "article" in page else "")
+    # A page with nothing but a short text has that as its main text.
+    assert main_text.extract_main_text(page) == ("cut off in the mid" if "article" in page else "plain" if page == "plain" else "")
+
+
+STORY = "<p>First paragraph of the story, which is long enough to count as text.</p>"
+
+
+@pytest.mark.parametrize(
+    ("block", "lines"),
+    [
+        ('<p><a href="/a">A linked line</a></p>', ["A linked line"]),
+        ('<ul><li><a href="/a">1</a></li><li><a href="/b">2</a></li><li><a href="/c">3</a></li><li><a href="/d">4</a></li></ul><p>End.</p>', ["1", "2", "3", "4", "End."]),
+        ('<div class="social-history"><p>How people lived.</p></div>', ["How people lived."]),
+        ('<div id="notice-period"><p>Three months.</p></div>', ["Three months."]),
+        ('<section class="sharePrice"><p>Up by two.</p></section>', ["Up by two."]),
+        ('<p>Before <svg viewBox="0 0 1 1"/> and after.</p>', ["Before and after."]),
+        ("<p>Drawn <svg><text>label</text></svg> here.</p><p>And <svg><path></p><p>on.</p>", ["Drawn here.", "And", "on."]),
+    ],
+)
+def test_main_text_loses_no_block_of_the_article(block, lines):
+    first = re.sub("<[^>]*>", "", STORY)
+    tail = '<div class="share-buttons">Share</div></article><div class="related-posts">Other stories that you may like to read after this one.</div>'
+    assert main_text.extract_main_text(f"<article>{STORY}{block}{tail}").split("\n") == [first, *lines]
+    assert main_text.extract_main_text(f"<article>{block}{STORY}{tail}").split("\n") == [*lines, first]
+    assert main_text.extract_main_text(f"<article>{block}{tail}").split("\n") == lines
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    rows = [(1, None, 1), (2, "", 1), (2, f"<div>{STORY}</div>", 1), (None, f"<main>{'<p>Long page.</p>' * 20_000}</main>", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text int")
+    found = [r[0] for r in pages.select(main_text.main_text(F.col("html"))).collect()]
+    assert found == ["", "", re.sub("<[^>]*>", "", STORY), "\n".join(["Long page."] * 20_000)]
+    assert pages.limit(0).select(main_text.main_text(F.col("html"))).count() == 0
 
 
 def test_languages_of_held_out_documents(spark, sf1):
