@@ -26,12 +26,12 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document (doc_id, text) on its overlap with items (item_id, text).
+    """One row per row of docs (doc_id, text) on its overlap with items (item_id, text).
 
     Returns doc_id, n_words, n_hit (words inside any occurring window), n_items, item_ids
     (sorted as strings) and contaminated. A null or empty text has no words and hits
-    nothing; an item without words has no window. Rows with one doc_id count as one
-    document. Other columns are ignored.
+    nothing; an item without words has no window. Rows with one doc_id, or none, stay
+    apart. Other columns are ignored.
     """
     needed = necessary_shingles(items, window_words)
     bitmap, sizes = shingle_bitmap(needed)
@@ -44,20 +44,20 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = WIN
     def place(i: Column) -> Column:
         """What is joined of a position: its shingles and the words that a window over it can hold."""
         begin = F.greatest(i - reach, F.lit(0))
-        return F.struct(i.alias("pos"), begin.alias("from"), F.slice("words", begin + 1, F.lit(2 * reach + 1)).alias("near"), F.array_compact(F.array(*shingles_at(i), F.when(i == 0, F.xxhash64("doc_id")))).alias("shingles"))
+        return F.struct(i.alias("pos"), begin.alias("from"), F.slice("words", begin + 1, F.lit(2 * reach + 1)).alias("near"), F.array_compact(F.array(*shingles_at(i), F.when(i == 0, F.xxhash64("row")))).alias("shingles"))
 
     # Only positions in the bitmap leave the document's row, and the first one, so that every document reaches the result.
     def leaves(i: Column) -> Column:
         return reduce(or_, (_in_bitmap(bitmap, s) for s in shingles_at(i)), i == 0)
 
-    worded = docs.select("doc_id", words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
+    worded = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
     positions = F.filter(F.sequence(F.lit(0), F.greatest(F.col("n_words") - 1, F.lit(0))), leaves)
-    kept = worded.select("doc_id", "n_words", F.explode(F.transform(positions, place)).alias("place")).select("doc_id", "n_words", "place.*")
+    kept = worded.select("row", "doc_id", "n_words", F.explode(F.transform(positions, place)).alias("place")).select("row", "doc_id", "n_words", "place.*")
     candidates = kept.withColumn("shingle", F.explode("shingles")).drop("shingles").join(needed, "shingle", "left")
     start = F.col("pos") - F.col("offset")
     holds = (start >= 0) & (F.slice("near", F.greatest(start - F.col("from"), F.lit(0)) + 1, F.size("window")) == F.col("window"))
     hit = F.when(holds, F.struct(start.alias("start"), (start + F.size("window")).alias("end")))
-    by_doc = candidates.select("doc_id", "n_words", hit.alias("hit"), F.when(holds, F.col("item_id")).alias("item_id")).distinct().groupBy("doc_id")
+    by_doc = candidates.select("row", "doc_id", "n_words", hit.alias("hit"), F.when(holds, F.col("item_id")).alias("item_id")).distinct().groupBy("row", "doc_id")
     found_in = by_doc.agg(F.max("n_words").cast("long").alias("n_words"), F.sort_array(F.collect_set("hit")).alias("hits"), F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     n_hit = _covered("hits")
     return found_in.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"), "item_ids", (n_hit > 0).alias("contaminated"))

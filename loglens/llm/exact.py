@@ -24,12 +24,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the one with the most code points before normalisation stays, then the
-    one with the smallest doc_id, null last. A null text equals an empty one. Rows that
-    repeat the staying doc_id are all marked as kept. Other columns are ignored.
+    one with the smallest doc_id, null last. A null text equals an empty one. One row of each
+    group is kept, also where its doc_id stands on several rows. Other columns are ignored.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "text-digests")
-    digests = docs.select("doc_id", F.char_length(whole_text(F.col("text"))).alias("n_chars"), text_digest(F.col("text")).alias("text_sha256"))
+    digests = docs.select("doc_id", F.char_length(whole_text(F.col("text"))).alias("n_chars"), text_digest(F.col("text")).alias("text_sha256"), F.monotonically_increasing_id().alias("row"))
     digests.write.parquet(folder)
     rows = spark.read.schema(digests.schema).parquet(folder)
 
@@ -43,8 +43,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     group = Window.partitionBy("text_sha256")
     rest = settled.where(F.col("group_size").isNull()).withColumns({"best": F.min(_preference()).over(group), "group_size": F.count("*").over(group)})
-    keep_id = F.col("best.doc_id")
-    return large.unionByName(rest).select("doc_id", keep_id.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
+    return large.unionByName(rest).select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 
 
 def text_digest(text: Column) -> Column:
@@ -54,4 +53,4 @@ def text_digest(text: Column) -> Column:
 
 def _preference() -> Column:
     """Smallest for the row of a group that stays."""
-    return F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    return F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
