@@ -28,7 +28,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A task forgets the words it has encoded beyond this many, to bound its memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 #: White space as Unicode defines it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -82,9 +82,8 @@ def encoded(vocabulary: Vocabulary, text: Column) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            words = encoder.split(texts)
-            ids = [np.fromstring(" ".join([encoder.known[w][1] for w in row]), np.int32, sep=" ") for row in words]
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(row) for row in words]})
+            rows = [(np.fromstring(" ".join([encoder.known[w][1] for w in words]), np.int32, sep=" "), encoder.decode(words)) for words in encoder.split(texts)]
+            yield pd.DataFrame(rows, columns=["ids", "decoded"])
 
     return encode(text)
 
@@ -120,20 +119,26 @@ class Encoder:
     def reset(self) -> None:
         self.known = {token: (1, str(i), token) for token, i in self.vocabulary.added.items()}
 
-    def split(self, texts: pd.Series) -> list[list[str]]:
-        """Words of each text, all of them encoded when this returns."""
+    def split(self, texts: pd.Series) -> Iterator[list[str]]:
+        """Words of each text, all of them encoded before the first text's are returned.
+
+        Texts are split twice, so that only the distinct words of a batch are held at once.
+        """
         if len(self.known) > REMEMBERED_WORDS:
             self.reset()
-        rows = [self._words(text) if text else [] for text in texts]
-        fresh = sorted(set(chain.from_iterable(rows)).difference(self.known))
+        fresh: set[str] = set()
+        for text in texts:
+            fresh |= set(self._words(text)).difference(self.known)
         if fresh:
-            self._encode(fresh)
-        return rows
+            self._encode(sorted(fresh))
+        return map(self._words, texts)
 
     def decode(self, words: list[str]) -> str:
         return " ".join([self.known[w][2] for w in words])
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, text: str | None) -> list[str]:
+        if not text:
+            return []
         words, at = [], 0
         for token in self.added.finditer(text):
             words += _plain_words(text[at : token.start()])
