@@ -28,7 +28,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A task forgets the words it has encoded beyond this many, to bound its memory.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
+#: Words merged at once; the index takes about a kilobyte for each.
+MERGED_WORDS = 65_536
 
 #: White space as Unicode defines it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -129,8 +131,9 @@ class Encoder:
         fresh: set[str] = set()
         for text in texts:
             fresh |= set(self._words(text)).difference(self.known)
-        if fresh:
-            self._encode(sorted(fresh))
+        words = sorted(fresh)
+        for start in range(0, len(words), MERGED_WORDS):
+            self._encode(words[start : start + MERGED_WORDS])
         return map(self._words, texts)
 
     def decode(self, words: list[str]) -> str:
