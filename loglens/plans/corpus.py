@@ -21,20 +21,21 @@ def synthesize_log_corpus(
 ) -> None:
     """Write n generated log lines to ``shards`` files under ``path``, in id order.
 
-    Range partitioning on the id gives each file a contiguous stretch of the corpus, so
-    event time runs forward within a file and from one file to the next, as a collector
-    writes it. Every line is a function of its id and the seed, so the corpus is the same
-    at any cluster size.
+    Each file is written by one task from its own contiguous stretch of ids, line after line,
+    so event time runs forward within a file and from one file to the next, as a collector
+    writes it, and nothing has to be sorted or held. Every line is a function of its id and
+    the seed, so the corpus is the same at any cluster size.
     """
-    lines = synth.rendered_lines(synth.synth_requests(spark, n, seed), malformed_rate, seed)
-    (
-        lines.repartitionByRange(shards, "id")
-        .sortWithinPartitions("id")
-        .select(F.col("line").alias("value"))
-        .write.mode("overwrite")
-        .option("compression", compression)
-        .text(path)
-    )
+    lines = generated_lines(spark, n, shards, malformed_rate, seed)
+    lines.write.mode("overwrite").option("compression", compression).text(path)
+
+
+def generated_lines(
+    spark: SparkSession, n: int, shards: int, malformed_rate: float = synth.MALFORMED_RATE, seed: int = synth.SEED
+) -> DataFrame:
+    """The corpus in column ``value``, with a partition for each file and lines in id order."""
+    requests = synth.synth_requests(spark, n, seed, partitions=shards)
+    return synth.rendered_lines(requests, malformed_rate, seed).select(F.col("line").alias("value"))
 
 
 def corpus_lines(spark: SparkSession, path: str) -> DataFrame:

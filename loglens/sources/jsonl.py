@@ -57,9 +57,9 @@ def number_lines(rows: DataFrame, offsets: DataFrame) -> DataFrame:
 
     A task reads its file splits in order, so a line's number is its offset within its
     split plus the lines of the file's earlier splits; no line text is moved. The offsets
-    table has one row per split, so Spark sends it to the rows.
+    table has one row per split, so it is sent to the rows.
     """
-    joined = rows.join(offsets, ["shard", "_block"])
+    joined = rows.join(F.broadcast(offsets), ["shard", "_block"])
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
     return joined.withColumn("line_no", line_no).drop("_block", "_pos", "_first", "_before")
 

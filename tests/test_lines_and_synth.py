@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loglens import queries as q
 from loglens.operators import ingest, synth
 from loglens.operators.lines import DUPLICATE_LINE_REPORT_SQL, schema_drift_report
+from loglens.plans import corpus
 from tests import linecheck
 from tests.oracle import assert_same_rows, duck_rows
 from tests.test_ingest import _lines
@@ -183,6 +184,15 @@ def test_synthesized_corpus_files(spark, sf01):
     assert reasons <= {"accepted", "blank", "malformed"}
 
 
+def test_corpus_files_are_written_without_sorting(spark):
+    """Each file's lines are generated in order, so that no task holds or moves its part of the corpus."""
+    lines = corpus.generated_lines(spark, 1000, shards=3)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange" not in plan
+    assert lines.rdd.getNumPartitions() == 3
+    assert [r.value for r in lines.collect()] == [r.line for r in synth.rendered_lines(synth.synth_requests(spark, 1000)).orderBy("id").collect()]
+
+
 def test_generated_incidents_top_the_error_timeline(spark):
     """The two incident ranges of a generated corpus are the worst minutes of its timeline."""
     from loglens.operators import reports
