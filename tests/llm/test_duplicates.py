@@ -115,6 +115,14 @@ def test_linked_sets_share_a_rare_shingle():
         assert lists[0] & lists[1]
 
 
+def test_common_shingles_are_counted_in_all_texts(spark):
+    """Twenty invented passages that four texts each hold, among many others."""
+    passages = [f"passage number {k} is shared" for k in range(20)]
+    texts = [p for p in passages for _ in range(4)] + [f"this text {k} is alone" for k in range(30000)]
+    found = near.common_shingles(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    assert set(found.tolist()) == {int(near.shingles(p, near._WordHashes())[0]) for p in passages}
+
+
 def test_a_family_on_both_sides_of_the_limit(spark):
     """Invented texts of one template with random edits: most pairs are just below the limit, some above."""
     rng = random.Random(8)
