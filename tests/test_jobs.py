@@ -97,6 +97,15 @@ def test_sharded_jsonl_round_trip(spark, sf01, odd_dir):
             assert lines.where(F.col("line").contains('":null')).count() == 0
 
 
+def test_small_partitions_fill_all_json_files_alike(spark):
+    rows = spark.range(0, 24, 1, 24).select(F.col("id"), F.lit("é\n").alias("text"))
+    out = workspace.new_folder(spark, "test-jsonl")
+    write_sharded_jsonl(rows, out, shards=8)
+    files = [open(f, encoding="utf-8").read().splitlines() for f in glob.glob(os.path.join(_local(out), "part-*"))]
+    assert [len(lines) for lines in files] == [3] * 8
+    assert sorted(line for lines in files for line in lines) == sorted(f'{{"id":{i},"text":"é\\n"}}' for i in range(24))
+
+
 def test_hourly_partitions_republish_one_date(spark, sf01):
     got = q.publish_hourly_partitions(spark, sf01)
     assert_same_rows(got, sf01, hourly.HOURLY_PARTITIONS_SQL)
