@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pandas as pd
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -41,6 +42,19 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert found.decoded == reference.decode(ids, skip_special_tokens=False)
 
 
+def test_few_texts_and_words_are_held_at_once(monkeypatch):
+    """Invented words, each of them in one text only."""
+    monkeypatch.setattr(bpe, "TEXTS_AT_ONCE", 10)
+    encoder = bpe.Encoder(bpe.load_vocabulary(vocabulary_path()), remembered=50)
+    texts = pd.Series([" ".join("abcdefghij"[int(c)] for c in str(i)) + f" {'x' * i}" for i in range(95)])
+    sizes, known = [], []
+    for part in bpe._encoded_parts(encoder, texts):
+        sizes.append(len(part))
+        known.append(len(encoder.known))
+    assert sizes == [10] * 9 + [5]
+    assert max(known) < 95
+
+
 # The addresses, numbers and accounts below are made up for the tests.
 @pytest.mark.parametrize(
     ("text", "found"),
