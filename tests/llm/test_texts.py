@@ -241,6 +241,31 @@ def test_near_copies_without_an_id_leave_one_row(spark, sf001):
     assert corpus_pipeline.remove_near_duplicates(spark, docs, sf001).count() == 2
 
 
+def test_stages_drop_few_rows_without_moving_texts(spark, sf001):
+    rng = random.Random(5)
+    texts = [rng.randbytes(5000).hex() for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (20, texts[0])], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # the texts are larger than this, and the dropped rows smaller
+    try:
+        for stage in (corpus_pipeline.remove_exact_duplicates, corpus_pipeline.remove_contaminated):
+            kept = stage(spark, docs, sf001)
+            plan = kept._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan
+            assert "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_of_files_are_numbered_without_a_copy(spark, tmp_path):
+    spark.range(40).selectExpr("id % 3 doc_id", "'a' text").repartition(4).write.parquet(str(tmp_path / "docs"))
+    rows = corpus_pipeline._numbered(spark.read.parquet(str(tmp_path / "docs")))
+    numbers = {row[corpus_pipeline.ROW] for row in rows.collect()}
+    assert len(numbers) == 40
+    assert {row[corpus_pipeline.ROW] for row in rows.where("doc_id = 1").collect()} < numbers
+    assert all(str(tmp_path) in file for file in rows.inputFiles())
+
+
 def test_pipeline_keeps_clean_documents(spark, sf01):
     vocabulary_path()
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
