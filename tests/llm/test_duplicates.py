@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.llm import contamination, exact, near, repeats
 from loglens.llm.components import connected_components
@@ -123,6 +126,30 @@ def test_common_shingles_are_counted_in_all_texts(spark):
     assert set(found.tolist()) == {int(near.shingles(p, near._WordHashes())[0]) for p in passages}
 
 
+def test_common_shingles_are_counted_without_copies_of_a_batch():
+    rng = random.Random(8)
+    texts = pd.DataFrame({"text": [" ".join(rng.choices("abcdefghij", k=400)) for _ in range(1000)] + [None, ""]})
+    hashes = near._WordHashes()
+    each = [near.shingles(t, hashes) for t in texts["text"]]
+    expected = {s: n for s, n in Counter(np.concatenate(each).view(np.int64).tolist()).items() if n > 1}
+    tracemalloc.start()
+    found = list(near._repeated_shingles([texts, texts.iloc[-2:]]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert dict(zip(found[0]["shingle"].tolist(), found[0]["n"].tolist(), strict=True)) == expected
+    assert sum(map(len, found[1:])) == 0
+    assert peak < 4 * sum(e.nbytes for e in each)
+
+
+def test_workers_get_few_texts_at_once(spark, monkeypatch):
+    monkeypatch.setattr(near, "TEXTS_AT_ONCE", 3)
+    size = F.pandas_udf(lambda rows: pd.Series([len(rows)] * len(rows)), "long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = near._written(spark.range(100, numPartitions=1).select(size("id").alias("n")), "sizes")
+    assert found.agg(F.max("n"), F.count("*")).first()[:] == (3, 100)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_a_family_on_both_sides_of_the_limit(spark):
     """Invented texts of one template with random edits: most pairs are just below the limit, some above."""
     rng = random.Random(8)
