@@ -128,7 +128,9 @@ def test_common_shingles_are_counted_in_all_texts(spark):
 
 def test_common_shingles_are_counted_without_copies_of_a_batch():
     rng = random.Random(8)
-    texts = pd.DataFrame({"text": [" ".join(rng.choices("abcdefghij", k=400)) for _ in range(1000)] + [None, ""]})
+    words = [f"w{i}" for i in range(2000)]
+    some = [" ".join(rng.choices(words, k=400)) for _ in range(900)]
+    texts = pd.DataFrame({"text": [*some, *some[:60], *some[:40], None, ""]})
     hashes = near._WordHashes()
     each = [near.shingles(t, hashes) for t in texts["text"]]
     expected = {s: n for s, n in Counter(np.concatenate(each).view(np.int64).tolist()).items() if n > 1}
@@ -138,7 +140,7 @@ def test_common_shingles_are_counted_without_copies_of_a_batch():
     tracemalloc.stop()
     assert dict(zip(found[0]["shingle"].tolist(), found[0]["n"].tolist(), strict=True)) == expected
     assert sum(map(len, found[1:])) == 0
-    assert peak < 4 * sum(e.nbytes for e in each)
+    assert peak < 2 * sum(e.nbytes for e in each)
 
 
 def test_workers_get_few_texts_at_once(spark, monkeypatch):
